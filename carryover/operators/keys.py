@@ -89,9 +89,10 @@ def assign_keys(df: DataFrame, key: str, start: int, new_key: str = "new_key",
 
     window = Window.partitionBy("_range").orderBy(F.col(key))
     numbered = (ranged
-                .withColumn(new_key, F.lit(start) + F.element_at(F.array(*[F.lit(o) for o in offsets]),
-                                                                 F.col("_range") + 1)
-                            + F.row_number().over(window))
+                .withColumn(new_key, (F.lit(start).cast("bigint")
+                                      + F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]),
+                                                     F.col("_range") + 1)
+                                      + F.row_number().over(window)).cast("bigint"))
                 .withColumn("_repeat", F.coalesce(F.lag(F.col(key)).over(window) == F.col(key), F.lit(False)))
                 .drop("_range"))
     numbered = materialize(numbered, label)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carryover.functions.text import contact_name, utf16_units
 from carryover.operators.joins import enrich
+from carryover.plans import reports
 from carryover.plans.migration import Migration
 
 
@@ -109,5 +110,51 @@ def stage_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _migration(spark, folder).staged_lines()
 
 
+# ----------------------------------------------------------------------- reports
+def dropped_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct source row the migration does not load, with the missing parent."""
+    return reports.dropped_rows(_migration(spark, folder))
+
+
+def unresolved_references(spark: SparkSession, folder: str) -> DataFrame:
+    """New rows kept with a reference set NULL because the source value named no row."""
+    return reports.unresolved_references(_migration(spark, folder))
+
+
+def load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target table: rows existing, read, loaded, dropped, unresolved and in total."""
+    return reports.load_report(_migration(spark, folder))
+
+
+def control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and sums from the source rows that should load beside those of the new rows."""
+    return reports.control_totals(_migration(spark, folder))
+
+
+def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of the new order lines per new category."""
+    return reports.category_revenue(_migration(spark, folder))
+
+
+def customer_order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per new customer: orders, lines, amount and first and last order date."""
+    return reports.customer_order_history(_migration(spark, folder))
+
+
+def order_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per new order: lines, quantity and subtotal of its order lines."""
+    return reports.order_subtotals(_migration(spark, folder))
+
+
+def employee_order_credit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per new employee: orders, customers and sales credited through support reps."""
+    return reports.employee_order_credit(_migration(spark, folder))
+
+
+def new_key_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table with generated keys: highest existing key and the new key range."""
+    return reports.new_key_ranges(_migration(spark, folder))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "Migration", "annotations", "contact_name", "utf16_units", "enrich"}]
+    "DataFrame", "SparkSession", "F", "Migration", "annotations", "contact_name", "utf16_units", "enrich", "reports"}]

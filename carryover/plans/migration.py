@@ -186,15 +186,12 @@ class Migration:
 
     # ----------------------------------------------------------- order details
     def distinct_lines(self) -> DataFrame:
-        """Distinct invoice lines, hash-partitioned by invoice for the order join.
+        """Distinct invoice lines (identical repeats once).
 
-        Repartitioning by InvoiceId first lets the deduplication and the join to
-        the order key map share one shuffle of the line table.
+        The deduplication shuffles on every column, so no single invoice or
+        track can concentrate the rows in one task.
         """
-        return self.distinct_lines_by("InvoiceId")
-
-    def distinct_lines_by(self, column: str) -> DataFrame:
-        return self.source["music_invoice_line"].repartition(column).dropDuplicates()
+        return self.distinct("music_invoice_line")
 
     def line_violations(self) -> DataFrame:
         """Distinct lines with a NULL or unrepresentable staged column."""
@@ -216,16 +213,21 @@ class Migration:
         return lines.select("InvoiceLineId", *[F.col(c).cast(t).alias(c) for c, t in STAGED_LINE_TYPES.items()])
 
     def hot_tracks(self) -> list:
+        """Tracks on about one percent or more of the lines (from a sample)."""
         return self._remember("hot_tracks", lambda: hot_values(self.source["music_invoice_line"], "TrackId"))
 
+    def hot_invoices(self) -> list:
+        """Invoices with about one percent or more of the lines (from a sample)."""
+        return self._remember("hot_invoices", lambda: hot_values(self.source["music_invoice_line"], "InvoiceId"))
+
     def resolved_lines(self, check: bool = True) -> DataFrame:
         """Staged lines with both parents migrated: line id, OrderID, ProductID and values."""
         staged = self.staged_lines(check)
         om = self.order_map().select(F.col("old_key").alias("_order_old"), F.col("new_key").alias("OrderID"))
         pm = self.product_map().select(F.col("old_key").alias("_product_old"),
                                        F.col("new_key").alias("ProductID"))
-        with_order = staged.join(om, F.col("InvoiceId") == F.col("_order_old"), "inner").drop("_order_old")
-        both = lookup_join(with_order, "TrackId", pm, "_product_old", "inner", self.hot_tracks())
+        with_order = lookup_join(staged, "InvoiceId", om, "_order_old", "inner", self.hot_invoices())
+        both = lookup_join(with_order.drop("_order_old"), "TrackId", pm, "_product_old", "inner", self.hot_tracks())
         return both.drop("_product_old")
 
     def new_order_details(self, check: bool = True) -> DataFrame:
