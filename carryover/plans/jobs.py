@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from carryover.functions.text import contact_name, utf16_units
 from carryover.operators.joins import enrich
-from carryover.plans import reports
+from carryover.plans import matching, phased, publish, reports
 from carryover.plans.migration import Migration
+from carryover.session import work_path
+from carryover.streaming import loads
 
 
 def _migration(spark: SparkSession, folder: str) -> Migration:
@@ -156,5 +158,82 @@ def new_key_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return reports.new_key_ranges(_migration(spark, folder))
 
 
+# ----------------------------------------------------------- publish and verify
+def _published_root(spark: SparkSession, folder: str) -> str:
+    """Run the full migration into a new folder under the shared checkpoint folder."""
+    root = work_path(spark, "published")
+    publish.migrate_all(spark, folder, root)
+    return root
+
+
+def migrate_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Migrate and publish all seven tables together; returns the load report."""
+    return publish.read_report(spark, _published_root(spark, folder))
+
+
+def migration_dry_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Every check of the full migration and its violation count; publishes nothing."""
+    return publish.dry_run(spark, folder)
+
+
+def validate_published_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns, order and types of the seven published tables, as stored."""
+    tables = publish.read_published(spark, _published_root(spark, folder), declared=False)
+    return spark.createDataFrame(publish.published_schema_rows(tables),
+                                 "target_table string, position int, column_name string, data_type string")
+
+
+def existing_rows_unchanged(spark: SparkSession, folder: str) -> DataFrame:
+    """Existing target rows that the published migration lost or changed (none if correct)."""
+    tables = publish.read_published(spark, _published_root(spark, folder))
+    return publish.existing_rows_changes(spark, folder, tables)
+
+
+def check_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-NULL references of the published tables that name no parent row."""
+    m = _migration(spark, folder)
+    tables = {t: m.existing(t).unionByName(m.new_rows(t) if t != "Order Details"
+                                           else m.new_order_details(check=False))
+              for t in reports.TABLE_ORDER}
+    return publish.reference_violations(tables)
+
+
+# --------------------------------------------------------------------- streaming
+def stream_order_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines loaded continuously from the streaming line table."""
+    return loads.stream_order_details(spark, folder, work_path(spark, "stream-order-details"))
+
+
+def stream_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming lines that cannot load, set aside with their reason."""
+    return loads.stream_line_quarantine(spark, folder, work_path(spark, "stream-quarantine"))
+
+
+def stream_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders keyed on arrival from the streaming invoice table."""
+    return loads.stream_orders(spark, folder, work_path(spark, "stream-orders"))
+
+
+def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Running daily sales totals from the streaming line table."""
+    return loads.stream_daily_sales(spark, folder, work_path(spark, "stream-daily-sales"))
+
+
+
+
+
+# ------------------------------------------------------------ phased and matching
+def incremental_order_migration(spark: SparkSession, folder: str, cutover: str = "2020-01-01 00:00:00"
+                                ) -> DataFrame:
+    """Invoices migrated in two loads split at a cut-over date, the second after the first."""
+    return phased.phased_orders(_migration(spark, folder), work_path(spark, "phased-orders"), cutover)
+
+
+def customer_match_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Source customers that probably already exist in the target under another key."""
+    return matching.customer_match_candidates(_migration(spark, folder))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "Migration", "annotations", "contact_name", "utf16_units", "enrich", "reports"}]
+    "DataFrame", "SparkSession", "F", "Migration", "annotations", "contact_name", "utf16_units", "enrich", "reports", "publish",
+    "work_path", "loads", "matching", "phased"}]
