@@ -20,6 +20,13 @@ TABLES = ("music_genre", "music_artist", "music_album", "music_track", "music_em
           "trade_suppliers")
 
 
+def read_frame(path: str):
+    """A Parquet file as pandas with Arrow types, so nullable integers stay integers."""
+    import pandas as pd
+    import pyarrow.parquet as pq
+    return pq.read_table(path).to_pandas(types_mapper=pd.ArrowDtype)
+
+
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
