@@ -53,11 +53,15 @@ def exclusive_running(df: DataFrame, key: str, value: str, how: str, out: str,
     carried = [None if v is None else v[1] for _, v in sorted(carried)]
     outer = F.element_at(F.array(*[F.lit(v).cast(value_type) for v in carried]), F.col("_range") + 1)
 
-    window = Window.partitionBy("_range").orderBy(F.col(key))
+    # Both directions use a frame that grows from the start of the range, which
+    # Spark evaluates in one pass; a frame running to the end would be
+    # recomputed for every row.
     if how == "max_before":
+        window = Window.partitionBy("_range").orderBy(F.col(key).asc())
         inner = F.max(value).over(window.rangeBetween(Window.unboundedPreceding, -1))
         combined = F.greatest(inner, outer)
     else:
-        inner = F.min(value).over(window.rangeBetween(1, Window.unboundedFollowing))
+        window = Window.partitionBy("_range").orderBy(F.col(key).desc())
+        inner = F.min(value).over(window.rangeBetween(Window.unboundedPreceding, -1))
         combined = F.least(inner, outer)
     return ranged.withColumn(out, F.when(F.col(key).isNotNull(), combined)).drop("_range")
