@@ -113,15 +113,20 @@ def reference_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_checks(m: Migration, tables: dict[str, DataFrame]) -> None:
-    """Width, uniqueness and reference checks over the given whole tables."""
+    """Width, uniqueness and reference checks over the given whole tables.
+
+    Each kind of check is one Spark job; the error names the first table and
+    check that failed, with a few of the violating rows.
+    """
     fail_if_any(m.width_violations(frames=tables), "target", "string_widths")
-    duplicates = m.duplicate_keys(tables)
-    for table in ("Customers", "Order Details"):
-        fail_if_any(duplicates.where(F.col("target_table") == table), table, "duplicate_keys")
-    violations = reference_violations(tables)
-    for child, column, _, _ in TARGET_REFERENCES:
-        fail_if_any(violations.where((F.col("child_table") == child) & (F.col("ref_column") == column)),
-                    child, f"references({column})")
+    duplicates = m.duplicate_keys(tables).limit(5).collect()
+    if duplicates:
+        raise CheckFailedError(duplicates[0]["target_table"], "duplicate_keys",
+                               "; ".join(str(r.asDict()) for r in duplicates))
+    dangling = reference_violations(tables).limit(5).collect()
+    if dangling:
+        raise CheckFailedError(dangling[0]["child_table"], f"references({dangling[0]['ref_column']})",
+                               "; ".join(str(r.asDict()) for r in dangling))
 
 
 def source_schema_violations(spark: SparkSession, source_dir: str) -> DataFrame:
