@@ -47,6 +47,7 @@ QUERY_SQL = {
     "hot_keys": "most_frequent_references",
     "name_collisions": "colliding_names",
     "stream_order_details": "migrated_order_details",
+    "incremental_order_migration": "phased_order_loads",
 }
 
 
