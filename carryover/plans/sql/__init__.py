@@ -48,6 +48,11 @@ QUERY_SQL = {
     "name_collisions": "colliding_names",
     "stream_order_details": "migrated_order_details",
     "incremental_order_migration": "phased_order_loads",
+    "stream_daily_sales": "daily_sales_totals",
+    "approx_hot_tracks": "frequent_tracks",
+    "width_overflow_report": "widened_column_fill",
+    "load_report": "table_load_counts",
+    "migrate_all": "table_load_counts",
 }
 
 
