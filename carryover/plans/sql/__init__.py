@@ -53,6 +53,11 @@ QUERY_SQL = {
     "width_overflow_report": "widened_column_fill",
     "load_report": "table_load_counts",
     "migrate_all": "table_load_counts",
+    "control_totals": "reconciliation_totals",
+    "check_string_widths": "overlong_values",
+    "check_duplicate_keys": "repeated_keys",
+    "source_key_conflicts": "key_conflicts",
+    "exact_repeated_rows": "repeated_source_rows",
 }
 
 
