@@ -58,6 +58,8 @@ QUERY_SQL = {
     "check_duplicate_keys": "repeated_keys",
     "source_key_conflicts": "key_conflicts",
     "exact_repeated_rows": "repeated_source_rows",
+    "stream_line_quarantine": "quarantined_lines",
+    "check_references": "dangling_target_references",
 }
 
 
