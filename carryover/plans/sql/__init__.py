@@ -60,6 +60,9 @@ QUERY_SQL = {
     "exact_repeated_rows": "repeated_source_rows",
     "stream_line_quarantine": "quarantined_lines",
     "check_references": "dangling_target_references",
+    "reporting_chain": "manager_chains",
+    "reporting_cycles": "manager_cycles",
+    "management_span": "manager_spans",
 }
 
 
