@@ -53,6 +53,7 @@ QUERY_SQL = {
     "width_overflow_report": "widened_column_fill",
     "load_report": "table_load_counts",
     "migrate_all": "table_load_counts",
+    "restart_migration": "table_load_counts",
     "control_totals": "reconciliation_totals",
     "check_string_widths": "overlong_values",
     "check_duplicate_keys": "repeated_keys",
