@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.llm import (benchmark_overlap, disclosure, language_profiles, line_quality, page_text, secret_ledger,
-                           sequence_packing, spans, toxicity, weak_quality)
+from carryover.llm import (benchmark_overlap, disclosure, language_profiles, line_quality, near_duplicates, page_text,
+                           secret_ledger, sequence_packing, spans, toxicity, weak_quality)
 from carryover.llm.columns import held_out
 from carryover.session import work_path
 
@@ -102,3 +102,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     score = weak_quality.quality(documents, F.col("text"), weak_quality.train(documents))
     return documents.select("doc_id", score.alias("score")).withColumn(
         "kept", F.col("score") >= weak_quality.THRESHOLD)
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of each document, and the one document of each that stays."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"))

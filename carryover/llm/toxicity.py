@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from carryover.llm.columns import folded_words, held_out, utf8
 from carryover.llm.linear import fit_logistic, ngram_buckets, sigmoid
 
-SIZES = (4, 6, 9)
+SIZES = (3, 5, 7)
 BITS = 18
 MAX_FEATURES = 4_000
 MIN_DOCUMENTS = 4
 MAX_TRAINING_ROWS = 8_000
+PENALTY = 1e-3
 THRESHOLD = 0.3
 
 
@@ -64,7 +65,7 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> Model:
         found = np.unique(number[features(text)])
         found = found[found >= 0]
         rows.append((found, ratio[chosen[found]]))
-    weights, intercept = fit_logistic(rows, toxic.astype(float), len(chosen))
+    weights, intercept = fit_logistic(rows, toxic.astype(float), len(chosen), PENALTY)
     by_bucket = np.zeros(n_buckets, np.float32)
     by_bucket[chosen] = weights * ratio[chosen]
     return Model(by_bucket, intercept)
