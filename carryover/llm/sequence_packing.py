@@ -32,7 +32,7 @@ WORD_CUT = 6.0
 WORD_CUT_EVERY = 64
 BLOCK_TOKENS = 1 << 20
 BATCH_ROWS = 20_000
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 1_200_000
 
 SCHEMA = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, "
           "offset bigint")
@@ -129,7 +129,7 @@ def possible_cuts(document_ends: np.ndarray, sentence_ends: np.ndarray) -> tuple
               for end, gap in zip(ends[gaps > WORD_CUT_EVERY].tolist(), gaps[gaps > WORD_CUT_EVERY].tolist())]
     places = np.concatenate([ends, *inside])
     penalties = np.full(len(places), WORD_CUT)
-    penalties[:len(ends)] = np.where(np.isin(ends, document_ends), 0.0, SENTENCE_CUT)
+    penalties[:len(ends)] = np.where(document_ends[np.searchsorted(document_ends, ends)] == ends, 0.0, SENTENCE_CUT)
     order = np.argsort(places, kind="stable")
     return places[order], penalties[order]
 
