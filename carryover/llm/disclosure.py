@@ -63,13 +63,17 @@ def find_entities(rows: DataFrame, text: str = "text") -> DataFrame:
 def revealing_terms(contexts: DataFrame, texts: DataFrame) -> DataFrame:
     """Words that disclose an entity, with their share of texts that name it.
 
-    ``contexts`` has the columns entity and context, ``texts`` the column text.  Copies
-    of a context or a text count once.
+    ``contexts`` has the columns entity, context and content (the hash of the text),
+    ``texts`` the column text.  Copies of a context or a text count once.
     """
     word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(_WORD), F.lit(0))))
-    together = (contexts.distinct().select("entity", word.alias("term")).groupBy("term", "entity").count()
-                .where(F.col("count") >= MIN_TOGETHER).groupBy("term").agg(F.max("count").alias("together")))
-    together = materialize(together, "disclosure-candidates")
+    near = contexts.distinct().select("entity", "context", "content", word.alias("term"))
+    together = (near.groupBy("term", "entity").agg(F.count_distinct("context").alias("together"))
+                .where(F.col("together") >= MIN_TOGETHER).groupBy("term").agg(F.max("together").alias("together")))
+    # A word beside many entities cannot reveal one, so its other texts need not be counted.
+    beside = near.groupBy("term").agg(F.count_distinct("content").alias("beside"))
+    together = together.join(beside, "term").where(F.col("together") >= MIN_REVEALED * F.col("beside"))
+    together = materialize(together.select("term", "together"), "disclosure-candidates")
     if together.isEmpty():
         return together.select("term", F.lit(0.0).alias("revealed"))
     spread = words_of(texts).join(together, "term", "left_semi").groupBy("term").agg(
@@ -98,7 +102,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
                              F.least(s["start"], F.lit(NEARBY))),
                  F.lit(" "), F.substring("text", s["end"] + 1, F.lit(NEARBY))).alias("context")))
         for kind in PATTERNS]))
-    contexts = find_entities(texts).select(near.alias("near")).select("near.*")
+    contexts = find_entities(texts).select(F.xxhash64("text").alias("content"), near.alias("near")).select(
+        "content", "near.*")
     terms = materialize(revealing_terms(contexts, texts), "disclosure-terms")
     found = find_entities(documents.withColumn("text", F.coalesce("text", F.lit(""))))
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
