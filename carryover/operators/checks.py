@@ -2,7 +2,8 @@
 
 Spark's Parquet tables enforce no keys, widths or NOT NULL rules, so each
 constraint of the target becomes a query whose result must be empty.  Every
-check is an aggregation or join that scales with the data; none collects rows.
+check is an aggregation or join that scales with the data; rows are never collected
+but for a few examples.
 """
 
 from __future__ import annotations
@@ -13,14 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryover.functions.text import utf16_units
+from carryover.session import materialize
 
 
 class CheckFailedError(RuntimeError):
-    """A migration check found violations; the message names table and check."""
+    """A migration check found violations; ``rows_path`` is the table that holds all of them."""
 
-    def __init__(self, table: str, check: str, detail: str):
+    def __init__(self, table: str, check: str, detail: str, rows_path: str | None = None):
         super().__init__(f"{table}: check {check} failed: {detail}")
-        self.table, self.check, self.detail = table, check, detail
+        self.table, self.check, self.detail, self.rows_path = table, check, detail, rows_path
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -87,9 +89,16 @@ def check_reference(child: DataFrame, child_table: str, child_key: Column, ref:
                            F.lit(ref).alias("ref_column"), F.col(ref).cast("string").alias("ref_value"))
 
 
-def fail_if_any(violations: DataFrame, table: str, check: str, show: int = 5) -> None:
-    """Raise ``CheckFailedError`` naming table and check if ``violations`` has rows."""
-    sample = violations.limit(show).collect()
+def fail_if_any(violations: DataFrame, table: str, check: str, named_in: str | None = None, show: int = 5) -> None:
+    """Raise ``CheckFailedError`` if ``violations`` has rows, naming table, check and where all of them are.
+
+    The violating rows are written in full to the shared folder; the message shows a
+    few.  ``named_in`` is the column that names each row's table, if they differ.
+    """
+    rows = materialize(violations, f"violations-{check}")
+    sample = rows.limit(show).collect()
     if sample:
-        detail = "; ".join(str(r.asDict()) for r in sample)
-        raise CheckFailedError(table, check, detail)
+        examples = "; ".join(str(r.asDict()) for r in sample)
+        where = rows.inputFiles()[0].rsplit("/", 1)[0]
+        raise CheckFailedError(sample[0][named_in] if named_in else table, check,
+                               f"{rows.count()} rows, all in {where}; for example {examples}", where)

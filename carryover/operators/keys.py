@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryover.session import materialize
@@ -78,29 +78,25 @@ def assign_keys(df: DataFrame, key: str, start: int, new_key: str = "new_key",
     if n == 0:
         return rows.withColumn(new_key, F.lit(None).cast("bigint"))
 
-    ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
-    cuts = key_cuts(rows, key, ranges)
-    ranged = rows.withColumn("_range", range_of(F.col(key), cuts))
-    counts = {r["_range"]: r["count"] for r in ranged.groupBy("_range").count().collect()}
-    offsets, total = [], 0
-    for i in range(len(cuts) + 1):
-        offsets.append(total)
-        total += counts.get(i, 0)
-
-    window = Window.partitionBy("_range").orderBy(F.col(key))
-    numbered = (ranged
-                .withColumn(new_key, (F.lit(start).cast("bigint")
-                                      + F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]),
-                                                     F.col("_range") + 1)
-                                      + F.row_number().over(window)).cast("bigint"))
-                .withColumn("_repeat", F.coalesce(F.lag(F.col(key)).over(window) == F.col(key), F.lit(False)))
-                .drop("_range"))
-    numbered = materialize(numbered, label)
-    repeats = numbered.where(F.col("_repeat")).select(key).limit(20).collect()
-    if repeats:
-        shown = ", ".join(str(r[0]) for r in repeats)
-        raise KeyConflictError(f"{label}: {key} is repeated by rows that differ (e.g. {shown})")
-    return numbered.drop("_repeat")
+    # Only the keys are sorted, in as many ranges as their number asks for.  The id that Spark
+    # gives each sorted row holds its range and its place in it.
+    ranges = math.ceil(n / rows_per_range)
+    placed = materialize(rows.select(key).repartitionByRange(ranges, key).sortWithinPartitions(key)
+                         .withColumn("_id", F.monotonically_increasing_id()), label)
+    repeats = materialize(placed.groupBy(key).count().where(F.col("count") > 1), f"{label}-repeats")
+    shown = ", ".join(str(r[0]) for r in repeats.limit(5).collect())
+    if shown:
+        raise KeyConflictError(f"{label}: {repeats.count()} values of {key} are repeated by rows that differ; all are "
+                               f"in {repeats.inputFiles()[0].rsplit('/', 1)[0]} (e.g. {shown})")
+    in_range = F.shiftright("_id", 33)
+    offsets, total = [], start
+    for r in placed.groupBy(in_range.alias("_range")).count().orderBy("_range").collect():
+        offsets.append((r["_range"], total))
+        total += r["count"]
+    before = df.sparkSession.createDataFrame(offsets, "_range bigint, _before bigint")
+    numbered = placed.join(F.broadcast(before), in_range == F.col("_range")).select(
+        F.col(key).alias("_key"), (F.col("_before") + F.col("_id").bitwiseAND((1 << 33) - 1) + 1).alias(new_key))
+    return materialize(rows.join(numbered, F.col(key) == F.col("_key")).drop("_key"), f"{label}-numbered")
 
 
 def key_map(numbered: DataFrame, key: str, new_key: str = "new_key") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carryover.operators.keys import assign_keys, max_key, remap_reference
 from carryover.plans.migration import Migration
-from carryover.session import join_path, list_dirs
+from carryover.session import join_path, list_dirs, path_exists
 
 ORDER_COLUMNS = ["OrderID", "CustomerID", "EmployeeID", "OrderDate", "ShipAddress", "ShipCity", "ShipRegion",
                  "ShipPostalCode", "ShipCountry"]
@@ -21,10 +21,12 @@ ORDER_COLUMNS = ["OrderID", "CustomerID", "EmployeeID", "OrderDate", "ShipAddres
 
 def loaded_orders(m: Migration, root: str) -> DataFrame | None:
     """All orders written by earlier loads under ``root``, or None before the first."""
-    loads = [d for d in list_dirs(m.spark, root) if d.startswith("load=")]
-    if not loads:
+    parts = [join_path(root, load, part) for load in list_dirs(m.spark, root) if load.startswith("load=")
+             for part in list_dirs(m.spark, join_path(root, load))]
+    finished = [p for p in parts if path_exists(m.spark, join_path(p, "_SUCCESS"))]
+    if not finished:
         return None
-    return m.spark.read.option("basePath", root).parquet(*[join_path(root, d) for d in loads])
+    return m.spark.read.option("basePath", root).parquet(*finished)
 
 
 def append_load(m: Migration, root: str, load: int, condition: Column) -> DataFrame:
@@ -57,6 +59,9 @@ def phased_orders(m: Migration, root: str, cutover: str) -> DataFrame:
     date = F.col("InvoiceDate")
     boundary = F.lit(cutover).cast("timestamp_ntz")
     append_load(m, root, 1, date < boundary)
-    append_load(m, root, 2, date >= boundary)
+    append_load(m, root, 2, (date >= boundary) | date.isNull())
     done = loaded_orders(m, root)
+    if done is None:
+        return m.new_orders().select(F.lit(0).cast("bigint").alias("source_invoice_id"), F.lit(0).alias("load"),
+                                     *ORDER_COLUMNS).limit(0)
     return done.select("source_invoice_id", F.col("load").cast("int").alias("load"), *ORDER_COLUMNS)

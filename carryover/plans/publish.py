@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.operators.checks import (
-    CheckFailedError, check_reference, fail_if_any, union_all,
+    CheckFailedError, check_reference, fail_if_any, null_columns, union_all,
 )
 from carryover.plans.migration import Migration
 from carryover.plans.reports import TABLE_ORDER, load_report
@@ -40,10 +40,6 @@ from carryover.sources.schemas import (
 REPORT_DIR = "_report"
 
 
-class AlreadyPublishedError(RuntimeError):
-    """The same inputs were already published under this root."""
-
-
 def table_dir(table: str) -> str:
     return table.replace(" ", "_")
 
@@ -112,21 +108,21 @@ def reference_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(frames)
 
 
+def null_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of the written tables without a complete key: the table and the NULL columns."""
+    return union_all([tables[t].select(F.lit(t).alias("target_table"), null_columns(list(keys)).alias("null_columns"))
+                      .where(F.col("null_columns").isNotNull()) for t, keys in TARGET_KEYS.items()])
+
+
 def run_checks(m: Migration, tables: dict[str, DataFrame]) -> None:
-    """Width, uniqueness and reference checks over the given whole tables.
+    """Key, width, uniqueness and reference checks over the given whole tables.
 
-    Each kind of check is one Spark job; the error names the first table and
-    check that failed, with a few of the violating rows.
+    The error names a table and check that failed and the place of all violating rows.
     """
-    fail_if_any(m.width_violations(frames=tables), "target", "string_widths")
-    duplicates = m.duplicate_keys(tables).limit(5).collect()
-    if duplicates:
-        raise CheckFailedError(duplicates[0]["target_table"], "duplicate_keys",
-                               "; ".join(str(r.asDict()) for r in duplicates))
-    dangling = reference_violations(tables).limit(5).collect()
-    if dangling:
-        raise CheckFailedError(dangling[0]["child_table"], f"references({dangling[0]['ref_column']})",
-                               "; ".join(str(r.asDict()) for r in dangling))
+    fail_if_any(null_keys(tables), "", "not_null_keys", "target_table")
+    fail_if_any(m.width_violations(frames=tables), "", "string_widths", "target_table")
+    fail_if_any(m.duplicate_keys(tables), "", "duplicate_keys", "target_table")
+    fail_if_any(reference_violations(tables), "", "references", "child_table")
 
 
 def source_schema_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,7 +162,10 @@ class Publisher:
         done = self.already_published()
         if done is not None:
             return self.spark.read.parquet(join_path(done, REPORT_DIR))
+        from carryover.plans.quality import source_key_conflicts
+
         fail_if_any(source_schema_violations(self.spark, self.source_dir), "source", "source_schemas")
+        fail_if_any(source_key_conflicts(self.spark, self.source_dir), "", "source_keys", "table_name")
         for table in TABLE_ORDER:
             self.stage_table(table)
         tables = self.written()
@@ -246,6 +245,6 @@ def published_schema_rows(tables: dict[str, DataFrame]) -> list[tuple]:
     return rows
 
 
-__all__ = ["AlreadyPublishedError", "CheckFailedError", "Publisher", "migrate_all", "restart_migration",
+__all__ = ["CheckFailedError", "Publisher", "migrate_all", "restart_migration",
            "dry_run", "read_published", "read_report", "reference_violations", "existing_rows_changes",
            "published_schema_rows", "latest_published"]

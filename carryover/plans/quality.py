@@ -182,10 +182,12 @@ def backdated_invoices(spark: SparkSession, folder: str) -> DataFrame:
     m = _m(spark, folder)
     invoices = materialize(m.distinct("music_invoice").select("InvoiceId", "InvoiceDate"), "backdated-input")
     scanned = exclusive_running(invoices, "InvoiceId", "InvoiceDate", "max_before", "latest_earlier_date")
-    seconds = (F.unix_micros(F.col("latest_earlier_date").cast("timestamp"))
-               - F.unix_micros(F.col("InvoiceDate").cast("timestamp"))) / F.lit(86_400_000_000.0)
+    # Both columns are free of time zones, and so is their difference.
+    gap = F.col("latest_earlier_date") - F.col("InvoiceDate")
+    seconds = sum(F.extract(F.lit(unit), gap).cast("double") * size
+                  for unit, size in (("DAY", 86_400), ("HOUR", 3_600), ("MINUTE", 60), ("SECOND", 1)))
     return (scanned.where(F.col("InvoiceDate") < F.col("latest_earlier_date"))
-            .select("InvoiceId", "InvoiceDate", "latest_earlier_date", seconds.alias("days_back")))
+            .select("InvoiceId", "InvoiceDate", "latest_earlier_date", (seconds / 86_400).alias("days_back")))
 
 
 def late_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:

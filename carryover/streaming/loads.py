@@ -25,6 +25,8 @@ from carryover.session import hadoop_fs, join_path, list_dirs
 from carryover.sources.parquet import table_path
 from carryover.sources.schemas import SOURCE_SCHEMAS
 
+# A table of many part files is then read in few batches.
+FILES_PER_BATCH = 1000
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -36,7 +38,7 @@ def use_disk_state_store(spark: SparkSession) -> None:
         spark.conf.set(key, STATE_STORE)
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A source table as a stream of new files, with its declared schema.
 
     The table may be one file in ``folder`` or a folder of part files.
@@ -86,7 +88,7 @@ def order_line_stream(m: Migration, lines: DataFrame) -> DataFrame:
     return joined.drop("_order_old", "_product_old")
 
 
-def stream_order_details(spark: SparkSession, source_dir: str, sink_root: str, files_per_batch: int = 1
+def stream_order_details(spark: SparkSession, source_dir: str, sink_root: str, files_per_batch: int = FILES_PER_BATCH
                          ) -> DataFrame:
     """Load order lines continuously; returns the order line table after the stream is consumed."""
     use_disk_state_store(spark)
@@ -103,7 +105,7 @@ def stream_order_details(spark: SparkSession, source_dir: str, sink_root: str, f
     return spark.read.schema(target_schema("Order Details")).parquet(table)
 
 
-def stream_line_quarantine(spark: SparkSession, source_dir: str, sink_root: str, files_per_batch: int = 1
+def stream_line_quarantine(spark: SparkSession, source_dir: str, sink_root: str, files_per_batch: int = FILES_PER_BATCH
                            ) -> DataFrame:
     """Stream lines in, appending loadable ones and setting aside the rest with a reason.
 
@@ -134,7 +136,7 @@ def stream_line_quarantine(spark: SparkSession, source_dir: str, sink_root: str,
 
 
 # ---------------------------------------------------------------------- orders
-def stream_orders(spark: SparkSession, source_dir: str, sink_root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_orders(spark: SparkSession, source_dir: str, sink_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Turn invoices into orders as they arrive, numbering each micro-batch after the last.
 
     Keys of batch n start after the highest key written by batches before n
@@ -176,7 +178,7 @@ def stream_orders(spark: SparkSession, source_dir: str, sink_root: str, files_pe
 
 
 # ------------------------------------------------------------------- daily sales
-def stream_daily_sales(spark: SparkSession, source_dir: str, sink_root: str, files_per_batch: int = 1
+def stream_daily_sales(spark: SparkSession, source_dir: str, sink_root: str, files_per_batch: int = FILES_PER_BATCH
                        ) -> DataFrame:
     """Running daily sales totals from streaming lines; late lines count on their own day.
 

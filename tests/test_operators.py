@@ -133,3 +133,9 @@ def test_normalize_edges_marks_dangling(spark):
     walk = {r["id"]: (r["end"], r["depth"], r["descendants"])
             for r in forest_walk(normalize_edges(df, "id", "p"), spark.createDataFrame([], "id bigint")).collect()}
     assert walk == {1: (1, 0, 1), 2: (1, 1, 0), 3: (3, 0, 0)}
+
+
+def test_ranks_are_exact_over_many_ranges(spark):
+    rows = spark.range(0, 6000, 4).select((F.col("id") * 7919 % 1_000_003).alias("k"))
+    numbered = assign_keys(rows, "k", 10, rows_per_range=1).orderBy("k").collect()
+    assert [r["new_key"] for r in numbered] == list(range(11, 1511))

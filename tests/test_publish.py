@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carryover.operators.checks import CheckFailedError
-from carryover.plans import jobs, publish
+from carryover.plans import jobs, publish, quality
 from carryover.plans.migration import Migration
 from conftest import TABLES, data_dir, read_frame
 
@@ -127,3 +127,46 @@ def test_control_totals_reconcile(spark):
     amount = [r["target_value"] for r in rows if r["measure"] == "amount"][0]
     revenue = jobs.category_revenue(spark, data_dir("odd")).agg(F.sum("amount")).first()[0]
     assert revenue == amount
+
+
+def test_conflicting_source_keys_publish_nothing(spark):
+    # Made-up second versions of 50 lines under the same ids.
+    def conflict(frame):
+        extra = frame.drop_duplicates("InvoiceLineId").head(50).copy()
+        extra["Quantity"] = pd.array([77] * len(extra), dtype=frame["Quantity"].dtype)
+        return pd.concat([frame, extra], ignore_index=True)
+
+    folder = copy_tables(data_dir("sf0.001"), {"music_invoice_line": conflict})
+    root = tempfile.mkdtemp(prefix="carryover-target-")
+    with pytest.raises(CheckFailedError) as failure:
+        publish.migrate_all(spark, folder, root)
+    assert (failure.value.table, failure.value.check) == ("music_invoice_line", "source_keys")
+    assert spark.read.parquet(failure.value.rows_path).count() == 50
+    assert publish.latest_published(spark, root) is None
+
+
+def test_phased_load_of_no_invoices_and_of_undated_ones(spark):
+    def empty(frame):
+        return frame.head(0)
+
+    def undated(frame):
+        frame = frame.drop_duplicates("InvoiceId").copy()
+        frame.loc[frame.index[0], "InvoiceDate"] = None
+        return frame
+
+    none = copy_tables(data_dir("sf0.001"), {"music_invoice": empty})
+    assert jobs.incremental_order_migration(spark, none).count() == 0
+    some = copy_tables(data_dir("sf0.001"), {"music_invoice": undated})
+    assert jobs.incremental_order_migration(spark, some).where("OrderDate is null").count() == 1
+
+
+def test_days_back_do_not_depend_on_the_time_zone(spark):
+    def total():
+        return quality.backdated_invoices(spark, data_dir("sf0.01")).agg(F.sum("days_back")).first()[0]
+
+    before = total()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert total() == pytest.approx(before, abs=1e-6)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
