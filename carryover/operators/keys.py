@@ -4,58 +4,33 @@ New target keys are ``start + rank of the old key`` among the rows being
 loaded.  A global ``row_number`` would pull every row into one task, so the rank
 is computed in key ranges instead:
 
-1. approximate quantiles of the old key give range cuts (a bounded list);
-2. one aggregation counts the rows per range (one number per range);
-3. a window partitioned by range numbers the rows inside each range, and the
-   running total of the earlier ranges' counts is added as a literal.
-
-The result is exact and does not depend on where the cuts fall or on how the
-input is partitioned: any cut points that are monotone in the key give the
-same ranks.  Only the cuts and the per-range counts reach the driver.
+1. the keys alone are range-partitioned and sorted inside each range;
+2. one aggregation counts the keys per range (one number per range);
+3. a key's rank is its place in its range plus the counts of the ranges before it.
+
+The result is exact and does not depend on where the ranges are cut or on how the
+input is partitioned.  Only the per-range counts reach the driver.
+
+Keys given by an earlier load never change: with its key map, only other rows are
+numbered.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.session import materialize
 
 ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 1024
 
 
 class KeyConflictError(ValueError):
     """Raised when old keys are NULL or repeated, so they cannot map one-to-one."""
 
 
-def range_of(c: Column, cuts: list) -> Column:
-    """Index of the key range holding ``c``: range i holds cuts[i-1] < c <= cuts[i].
-
-    Written as a balanced tree of comparisons, so each row does a binary search
-    of about log2(len(cuts)) steps inside generated code.
-    """
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(c <= F.lit(cuts[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(cuts))
-
-
-def key_cuts(df: DataFrame, key: str, ranges: int, accuracy: int = 10_000) -> list:
-    """Up to ``ranges - 1`` increasing cut values of ``key`` splitting its rows evenly."""
-    if ranges <= 1:
-        return []
-    fractions = [i / ranges for i in range(1, ranges)]
-    row = df.agg(F.percentile_approx(F.col(key), fractions, accuracy).alias("cuts")).first()
-    cuts = row["cuts"] or []
-    return sorted({c for c in cuts if c is not None})
-
-
 def max_key(df: DataFrame, column: str) -> int:
     """Highest value of ``column``, 0 for an empty table."""
     value = df.agg(F.max(F.col(column))).first()[0]
@@ -63,12 +38,14 @@ def max_key(df: DataFrame, column: str) -> int:
 
 
 def assign_keys(df: DataFrame, key: str, start: int, new_key: str = "new_key",
-                label: str = "keys", rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                label: str = "keys", rows_per_range: int = ROWS_PER_RANGE,
+                known: DataFrame | None = None) -> DataFrame:
     """Return ``df`` with ``new_key = start + rank of key`` (1-based, ascending).
 
     ``key`` must be non-NULL and unique; otherwise ``KeyConflictError`` is
-    raised and nothing is returned.  The result is written to the shared
-    folder, so later jobs read the keys instead of recomputing them.
+    raised and nothing is returned.  ``known`` is a key map of earlier loads: rows it
+    names keep their keys, and the rank counts the others only.  The result is written
+    to the shared folder, so later jobs read the keys instead of recomputing them.
     """
     rows = materialize(df, f"{label}-input")
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.count(F.col(key)).alias("keys")).first()
@@ -78,16 +55,19 @@ def assign_keys(df: DataFrame, key: str, start: int, new_key: str = "new_key",
     if n == 0:
         return rows.withColumn(new_key, F.lit(None).cast("bigint"))
 
-    # Only the keys are sorted, in as many ranges as their number asks for.  The id that Spark
-    # gives each sorted row holds its range and its place in it.
-    ranges = math.ceil(n / rows_per_range)
-    placed = materialize(rows.select(key).repartitionByRange(ranges, key).sortWithinPartitions(key)
-                         .withColumn("_id", F.monotonically_increasing_id()), label)
-    repeats = materialize(placed.groupBy(key).count().where(F.col("count") > 1), f"{label}-repeats")
+    repeats = materialize(rows.groupBy(key).count().where(F.col("count") > 1), f"{label}-repeats")
     shown = ", ".join(str(r[0]) for r in repeats.limit(5).collect())
     if shown:
         raise KeyConflictError(f"{label}: {repeats.count()} values of {key} are repeated by rows that differ; all are "
                                f"in {repeats.inputFiles()[0].rsplit('/', 1)[0]} (e.g. {shown})")
+    fresh = rows.select(key)
+    if known is not None:
+        fresh = fresh.join(known, F.col(key) == F.col("old_key"), "left_anti")
+
+    # Only the keys are sorted, in as many ranges as their number asks for.  The id that Spark
+    # gives each sorted row holds its range and its place in it.
+    placed = materialize(fresh.repartitionByRange(math.ceil(n / rows_per_range), key).sortWithinPartitions(key)
+                         .withColumn("_id", F.monotonically_increasing_id()), label)
     in_range = F.shiftright("_id", 33)
     offsets, total = [], start
     for r in placed.groupBy(in_range.alias("_range")).count().orderBy("_range").collect():
@@ -96,6 +76,8 @@ def assign_keys(df: DataFrame, key: str, start: int, new_key: str = "new_key",
     before = df.sparkSession.createDataFrame(offsets, "_range bigint, _before bigint")
     numbered = placed.join(F.broadcast(before), in_range == F.col("_range")).select(
         F.col(key).alias("_key"), (F.col("_before") + F.col("_id").bitwiseAND((1 << 33) - 1) + 1).alias(new_key))
+    if known is not None:
+        numbered = numbered.unionByName(known.select(F.col("old_key").alias("_key"), F.col("new_key").alias(new_key)))
     return materialize(rows.join(numbered, F.col(key) == F.col("_key")).drop("_key"), f"{label}-numbered")
 
 
@@ -115,17 +97,3 @@ def remap_reference(df: DataFrame, ref: str, mapping: DataFrame, into: str) -> D
     m = mapping.select(F.col("old_key").alias(old), F.col("new_key").alias(new))
     joined = df.join(m, F.col(ref) == F.col(old), "left")
     return joined.withColumn(into, F.col(new)).drop(old, new)
-
-
-def resolve_pair(df: DataFrame, refs: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Replace several references by new keys with inner joins.
-
-    ``refs`` maps a reference column to (key map, output column).  Rows whose
-    reference has no new key are dropped, as a composite key needs both parts.
-    """
-    out = df
-    for ref, (mapping, into) in refs.items():
-        old, new = f"_old_{into}", f"_new_{into}"
-        m = mapping.select(F.col("old_key").alias(old), F.col("new_key").alias(new))
-        out = out.join(m, F.col(ref) == F.col(old), "inner").withColumn(into, F.col(new)).drop(old, new)
-    return out

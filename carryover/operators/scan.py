@@ -2,10 +2,10 @@
 
 "The latest date among invoices with a smaller id" is a running maximum over
 the whole table in id order.  An unpartitioned window would run it in one
-task, so the key is cut into ranges instead: each range's extreme is computed
-by an aggregation (one number per range), the running extreme of the earlier
-(or later) ranges is folded on the driver over those few numbers, and a window
-partitioned by range finishes the job inside each range.
+task, so the rows are partitioned by ranges of the key instead: an aggregation
+gives each range's extreme (one row per range), a window over those few rows
+gives the extreme of the earlier (or later) ranges, and a window inside each
+range finishes the job.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carryover.operators.keys import MAX_RANGES, key_cuts, range_of
+from carryover.session import materialize
 
 ROWS_PER_RANGE = 1_000_000
 
@@ -30,38 +30,24 @@ def exclusive_running(df: DataFrame, key: str, value: str, how: str, out: str,
     """
     if how not in ("max_before", "min_after"):
         raise ValueError("how must be max_before or min_after")
-    n = df.count()
-    ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
-    cuts = key_cuts(df, key, ranges)
-    ranged = df.withColumn("_range", range_of(F.col(key), cuts))
-    agg = F.max if how == "max_before" else F.min
-    value_type = df.schema[value].dataType
-    # Range extremes travel as text so timestamps keep their exact wall-clock value.
-    per_range = {r["_range"]: (r["_v"], r["_text"]) for r in
-                 ranged.where(F.col(key).isNotNull()).groupBy("_range").agg(agg(value).alias("_v"))
-                 .withColumn("_text", F.col("_v").cast("string")).collect()}
+    forward = how == "max_before"
+    extreme, pick = (F.max, F.greatest) if forward else (F.min, F.least)
 
-    count = len(cuts) + 1
-    carried, folded = [], None
-    order = range(count) if how == "max_before" else range(count - 1, -1, -1)
-    pick = max if how == "max_before" else min
-    for i in order:
-        carried.append((i, folded))
-        v = per_range.get(i)
-        if v is not None and v[0] is not None:
-            folded = v if folded is None else pick(folded, v, key=lambda pair: pair[0])
-    carried = [None if v is None else v[1] for _, v in sorted(carried)]
-    outer = F.element_at(F.array(*[F.lit(v).cast(value_type) for v in carried]), F.col("_range") + 1)
+    def in_order(column: str):
+        return F.col(column).asc() if forward else F.col(column).desc()
+
+    ranges = max(1, math.ceil(df.count() / rows_per_range))
+    ranged = materialize(df.repartitionByRange(ranges, key).withColumn("_range", F.spark_partition_id()),
+                         "running-ranges")
+    per_range = ranged.where(F.col(key).isNotNull()).groupBy("_range").agg(extreme(value).alias("_extreme"))
+    before = Window.orderBy(in_order("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_range.select(F.col("_range").alias("_carried_to"), extreme("_extreme").over(before).alias("_carried"))
 
     # Both directions use a frame that grows from the start of the range, which
     # Spark evaluates in one pass; a frame running to the end would be
     # recomputed for every row.
-    if how == "max_before":
-        window = Window.partitionBy("_range").orderBy(F.col(key).asc())
-        inner = F.max(value).over(window.rangeBetween(Window.unboundedPreceding, -1))
-        combined = F.greatest(inner, outer)
-    else:
-        window = Window.partitionBy("_range").orderBy(F.col(key).desc())
-        inner = F.min(value).over(window.rangeBetween(Window.unboundedPreceding, -1))
-        combined = F.least(inner, outer)
-    return ranged.withColumn(out, F.when(F.col(key).isNotNull(), combined)).drop("_range")
+    window = Window.partitionBy("_range").orderBy(in_order(key)).rangeBetween(Window.unboundedPreceding, -1)
+    keyed = F.when(F.col(key).isNotNull(), F.col(value))
+    combined = pick(extreme(keyed).over(window), F.col("_carried"))
+    return (ranged.join(F.broadcast(carried), F.col("_range") == F.col("_carried_to"), "left")
+            .withColumn(out, F.when(F.col(key).isNotNull(), combined)).drop("_range", "_carried_to", "_carried"))

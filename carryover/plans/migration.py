@@ -22,6 +22,7 @@ from carryover.operators.checks import (
 from carryover.operators.joins import enrich, hot_values, lookup_join
 from carryover.operators.keys import assign_keys, key_map, max_key, remap_reference
 from carryover.operators.reshape import conform, widen_schema
+from carryover.session import materialize
 from carryover.sources.parquet import read_existing, read_source
 from carryover.sources.schemas import (
     EXISTING_SCHEMAS, EXISTING_TABLE_OF, GENERATED_KEYS, TARGET_SCHEMAS, widths_of,
@@ -30,28 +31,35 @@ from carryover.sources.schemas import (
 STAGED_LINE_TYPES = {"InvoiceId": "bigint", "TrackId": "bigint", "UnitPrice": "decimal(19,4)", "Quantity": "int"}
 
 
-def target_schema(table: str):
-    """The target schema with the widened widths recorded in column metadata."""
-    return widen_schema(TARGET_SCHEMAS[table], widths_of(table))
+def target_schema(table: str, current: dict[str, int] | None = None):
+    """The target schema with the widened widths recorded in column metadata.
+
+    ``current`` holds the widths that a published table has already; none may shrink.
+    """
+    return widen_schema(TARGET_SCHEMAS[table], widths_of(table), current)
 
 
 class Migration:
     """One migration of a source database into a target that already holds rows.
 
     Stages are computed on first use and remembered, so jobs that need the same
-    key map share one written copy of it.
+    key map share one written copy of it.  ``earlier`` holds the ``loaded_rows`` of an
+    earlier run over an earlier delivery of the source: its rows keep their keys, new
+    rows get keys above them, and references to rows that have arrived since are filled.
     """
 
     def __init__(self, spark: SparkSession, source: dict[str, DataFrame],
-                 existing: dict[str, DataFrame] | None = None):
+                 existing: dict[str, DataFrame] | None = None, earlier: DataFrame | None = None):
         self.spark = spark
         self.source = source
         self.existing_tables = existing or {}
+        self.earlier = earlier
         self._memo: dict[str, object] = {}
 
     @classmethod
-    def from_folders(cls, spark: SparkSession, source_dir: str, existing_dir: str | None = None) -> "Migration":
-        return cls(spark, read_source(spark, source_dir), read_existing(spark, existing_dir or source_dir))
+    def from_folders(cls, spark: SparkSession, source_dir: str, existing_dir: str | None = None,
+                     earlier: DataFrame | None = None) -> "Migration":
+        return cls(spark, read_source(spark, source_dir), read_existing(spark, existing_dir or source_dir), earlier)
 
     def _remember(self, name: str, build):
         if name not in self._memo:
@@ -72,14 +80,30 @@ class Migration:
             lambda df: conform(df, target_schema(target)))
 
     def highest_existing(self, target: str) -> int:
-        return self._remember(f"highest:{target}", lambda: max_key(self.existing(target), GENERATED_KEYS[target]))
+        """Highest key in a target table, rows of earlier loads included."""
+        def build():
+            highest = max_key(self.existing(target), GENERATED_KEYS[target])
+            known = self.earlier_keys(target)
+            return highest if known is None else max(highest, max_key(known, "new_key"))
+        return self._remember(f"highest:{target}", build)
+
+    def earlier_keys(self, target: str) -> DataFrame | None:
+        """The key map of a target table's rows from earlier loads."""
+        if self.earlier is None:
+            return None
+        return key_map(self.earlier.where(F.col("target_table") == target), "source_key")
+
+    def numbered(self, rows: DataFrame, target: str) -> DataFrame:
+        """Rows with their target key; ``_src_id`` holds the source key."""
+        return assign_keys(rows, "_src_id", self.highest_existing(target), GENERATED_KEYS[target], target.lower(),
+                           known=self.earlier_keys(target))
 
     # --------------------------------------------------------------- employees
     def employees_numbered(self) -> DataFrame:
         def build():
             e = self.distinct("music_employee").withColumnRenamed("EmployeeId", "_src_id") \
                 .withColumnRenamed("ReportsTo", "_src_ref")
-            return assign_keys(e, "_src_id", self.highest_existing("Employees"), "EmployeeID", "employees")
+            return self.numbered(e, "Employees")
         return self._remember("employees_numbered", build)
 
     def employee_map(self) -> DataFrame:
@@ -113,7 +137,7 @@ class Migration:
     def orders_numbered(self) -> DataFrame:
         def build():
             kept = self.invoices_enriched().withColumnRenamed("InvoiceId", "_src_id")
-            return assign_keys(kept, "_src_id", self.highest_existing("Orders"), "OrderID", "orders")
+            return self.numbered(kept, "Orders")
         return self._remember("orders_numbered", build)
 
     def order_map(self) -> DataFrame:
@@ -134,7 +158,7 @@ class Migration:
     def categories_numbered(self) -> DataFrame:
         def build():
             g = self.distinct("music_genre").withColumnRenamed("GenreId", "_src_id")
-            return assign_keys(g, "_src_id", self.highest_existing("Categories"), "CategoryID", "categories")
+            return self.numbered(g, "Categories")
         return self._remember("categories_numbered", build)
 
     def category_map(self) -> DataFrame:
@@ -148,7 +172,7 @@ class Migration:
     def suppliers_numbered(self) -> DataFrame:
         def build():
             a = self.distinct("music_artist").withColumnRenamed("ArtistId", "_src_id")
-            return assign_keys(a, "_src_id", self.highest_existing("Suppliers"), "SupplierID", "suppliers")
+            return self.numbered(a, "Suppliers")
         return self._remember("suppliers_numbered", build)
 
     def supplier_map(self) -> DataFrame:
@@ -170,7 +194,7 @@ class Migration:
     def products_numbered(self) -> DataFrame:
         def build():
             kept = self.tracks_enriched().withColumnRenamed("TrackId", "_src_id")
-            return assign_keys(kept, "_src_id", self.highest_existing("Products"), "ProductID", "products")
+            return self.numbered(kept, "Products")
         return self._remember("products_numbered", build)
 
     def product_map(self) -> DataFrame:
@@ -188,10 +212,10 @@ class Migration:
     def distinct_lines(self) -> DataFrame:
         """Distinct invoice lines (identical repeats once).
 
-        The deduplication shuffles on every column, so no single invoice or
-        track can concentrate the rows in one task.
+        Lines are dealt out in ranges of their key, so no single invoice or track can
+        concentrate the rows in one task, and the deduplication needs no further shuffle.
         """
-        return self.distinct("music_invoice_line")
+        return distinct_rows(self.source["music_invoice_line"].repartitionByRange("InvoiceLineId"))
 
     def line_violations(self) -> DataFrame:
         """Distinct lines with a NULL or unrepresentable staged column."""
@@ -208,7 +232,8 @@ class Migration:
     def staged_lines(self, check: bool = True) -> DataFrame:
         """Distinct lines in the typed, not-null staging form; fails on a bad line."""
         if check:
-            fail_if_any(self.line_violations(), "Order Details", "not_null_staging")
+            self._remember("lines_checked", lambda: fail_if_any(self.line_violations(), "Order Details",
+                                                                "not_null_staging"))
         lines = self.distinct_lines()
         return lines.select("InvoiceLineId", *[F.col(c).cast(t).alias(c) for c, t in STAGED_LINE_TYPES.items()])
 
@@ -221,8 +246,14 @@ class Migration:
         return self._remember("hot_invoices", lambda: hot_values(self.source["music_invoice_line"], "InvoiceId"))
 
     def resolved_lines(self, check: bool = True) -> DataFrame:
-        """Staged lines with both parents migrated: line id, OrderID, ProductID and values."""
+        """Staged lines with both parents migrated: line id, OrderID, ProductID and values.
+
+        They are written once, for the load, its checks and the reports.
+        """
         staged = self.staged_lines(check)
+        return self._remember("resolved_lines", lambda: materialize(self._with_parents(staged), "resolved-lines"))
+
+    def _with_parents(self, staged: DataFrame) -> DataFrame:
         om = self.order_map().select(F.col("old_key").alias("_order_old"), F.col("new_key").alias("OrderID"))
         pm = self.product_map().select(F.col("old_key").alias("_product_old"),
                                        F.col("new_key").alias("ProductID"))
@@ -234,6 +265,36 @@ class Migration:
         return conform(self.resolved_lines(check).withColumn("Discount", F.lit(0)),
                        target_schema("Order Details"))
 
+    # ------------------------------------------------------------- loaded rows
+    def loaded_rows(self) -> DataFrame:
+        """One row per source row that is loaded: its new key, its rewritten references and the load it came with.
+
+        ``new_key`` of an order line is its OrderID and ``reference_key`` its ProductID.
+        """
+        def rows(df: DataFrame, table: str, source: str, new: str, reference: str | None = None,
+                 category: str | None = None) -> DataFrame:
+            columns = {"source_key": source, "new_key": new, "reference_key": reference, "category_key": category}
+            return df.select(F.lit(table).alias("target_table"), *[
+                (F.col(c) if c else F.lit(None)).cast("bigint").alias(name) for name, c in columns.items()])
+
+        customers = self.distinct("music_customer")
+        loaded = union_all([
+            rows(self.employees_with_lineage(), "Employees", "_src_id", "EmployeeID", "ReportsTo"),
+            rows(customers, "Customers", "CustomerId", "CustomerId"),
+            rows(self.orders_with_lineage(), "Orders", "_src_id", "OrderID", "EmployeeID"),
+            rows(self.categories_numbered(), "Categories", "_src_id", "CategoryID"),
+            rows(self.suppliers_numbered(), "Suppliers", "_src_id", "SupplierID"),
+            rows(self.products_with_lineage(), "Products", "_src_id", "ProductID", "SupplierID", "CategoryID"),
+            rows(self.resolved_lines(), "Order Details", "InvoiceLineId", "OrderID", "ProductID")])
+        load = F.lit(1)
+        if self.earlier is not None:
+            this_load = max_key(self.earlier, "load") + 1
+            before = self.earlier.select("target_table", "source_key", F.col("load").alias("_load"))
+            loaded = loaded.join(before, ["target_table", "source_key"], "left")
+            load = F.coalesce("_load", F.lit(this_load))
+        return loaded.select("target_table", "source_key", load.cast("int").alias("load"), "new_key", "reference_key",
+                             "category_key")
+
     # ------------------------------------------------------------ whole tables
     NEW_ROWS = {
         "Employees": "new_employees", "Customers": "new_customers", "Orders": "new_orders",

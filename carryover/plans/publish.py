@@ -10,12 +10,16 @@ Layout under a target root::
 
     runs/<fingerprint>-<attempt>/<table>/existing/   rows that were already there
     runs/<fingerprint>-<attempt>/<table>/new/        rows this run adds
+    runs/<fingerprint>-<attempt>/_loaded/            source keys, new keys and references
     runs/<fingerprint>-<attempt>/_report/            load report, written last
 
 The fingerprint names the inputs (paths, sizes and modification times of the
 source and existing tables).  A run whose fingerprint is already published is
 not repeated, so the source is never appended twice.  Partial attempts are
 ignored, never read and never deleted by a later run.
+
+A run over a later delivery of the source starts from the keys of the latest
+published run: rows loaded before keep their keys, other rows get higher ones.
 """
 
 from __future__ import annotations
@@ -29,15 +33,16 @@ from pyspark.sql import functions as F
 from carryover.operators.checks import (
     CheckFailedError, check_reference, fail_if_any, null_columns, union_all,
 )
-from carryover.plans.migration import Migration
+from carryover.plans.migration import Migration, target_schema
 from carryover.plans.reports import TABLE_ORDER, load_report
 from carryover.session import hadoop_fs, join_path, list_dirs, path_exists
 from carryover.sources.parquet import table_path
 from carryover.sources.schemas import (
-    EXISTING_SCHEMAS, SOURCE_SCHEMAS, TARGET_KEYS, TARGET_REFERENCES, TARGET_SCHEMAS,
+    EXISTING_SCHEMAS, SOURCE_SCHEMAS, TARGET_KEYS, TARGET_REFERENCES, TARGET_SCHEMAS, WIDTH_METADATA_KEY,
 )
 
 REPORT_DIR = "_report"
+LOADED_DIR = "_loaded"
 
 
 def table_dir(table: str) -> str:
@@ -96,6 +101,25 @@ def read_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(join_path(run, REPORT_DIR))
 
 
+def read_loaded_rows(spark: SparkSession, run: str) -> DataFrame:
+    return spark.read.parquet(join_path(run, LOADED_DIR)).select(
+        "target_table", "source_key", "load", "new_key", "reference_key", "category_key")
+
+
+def loaded_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Source key, new key, references and load of every source row in the latest published run."""
+    run = latest_published(spark, root)
+    if run is None:
+        raise FileNotFoundError(f"no published run under {root}")
+    return read_loaded_rows(spark, run)
+
+
+def stored_widths(spark: SparkSession, run: str, table: str) -> dict[str, int]:
+    """The string widths that a published table was written with."""
+    schema = spark.read.parquet(join_path(run, table_dir(table), "new")).schema
+    return {f.name: f.metadata[WIDTH_METADATA_KEY] for f in schema.fields if WIDTH_METADATA_KEY in f.metadata}
+
+
 # ------------------------------------------------------------------------ checks
 def reference_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-NULL target references with no parent row, over existing and new rows."""
@@ -130,6 +154,11 @@ def source_schema_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return validate_source_schemas(spark, source_dir).where(~F.col("ok"))
 
 
+def existing_schema_violations(spark: SparkSession, existing_dir: str) -> DataFrame:
+    from carryover.plans.quality import validate_schemas
+    return validate_schemas(spark, existing_dir, EXISTING_SCHEMAS).where(~F.col("ok"))
+
+
 # ----------------------------------------------------------------------- running
 class Publisher:
     """Writes one attempt of a migration under a target root."""
@@ -139,7 +168,9 @@ class Publisher:
         self.source_dir, self.existing_dir, self.root = source_dir, existing_dir, root
         self.fingerprint = input_fingerprint(spark, source_dir, existing_dir)
         self.run = join_path(root, "runs", f"{self.fingerprint}-{uuid.uuid4().hex[:8]}")
-        self.migration = Migration.from_folders(spark, source_dir, existing_dir)
+        self.earlier_run = latest_published(spark, root)
+        self.migration = Migration.from_folders(
+            spark, source_dir, existing_dir, read_loaded_rows(spark, self.earlier_run) if self.earlier_run else None)
 
     def already_published(self) -> str | None:
         for name in published_runs(self.spark, self.root):
@@ -165,11 +196,17 @@ class Publisher:
         from carryover.plans.quality import source_key_conflicts
 
         fail_if_any(source_schema_violations(self.spark, self.source_dir), "source", "source_schemas")
+        fail_if_any(existing_schema_violations(self.spark, self.existing_dir), "", "existing_schemas", "table_name")
         fail_if_any(source_key_conflicts(self.spark, self.source_dir), "", "source_keys", "table_name")
+        if self.earlier_run:
+            for table in TABLE_ORDER:
+                target_schema(table, stored_widths(self.spark, self.earlier_run, table))
         for table in TABLE_ORDER:
             self.stage_table(table)
         tables = self.written()
         run_checks(self.migration, tables)
+        self.migration.loaded_rows().write.mode("errorifexists").partitionBy("target_table").parquet(
+            join_path(self.run, LOADED_DIR))
         new_rows = {t: self.spark.read.parquet(join_path(self.run, table_dir(t), "new")) for t in TABLE_ORDER}
         report = load_report(self.migration, new_rows)
         report.write.mode("errorifexists").parquet(join_path(self.run, REPORT_DIR))
@@ -181,7 +218,8 @@ def migrate_all(spark: SparkSession, source_dir: str, target_root: str, existing
     """Migrate all seven tables and publish them together under ``target_root``.
 
     Raises ``CheckFailedError`` (naming table and check) or ``KeyConflictError``
-    before anything is published.  Returns the load report.
+    before anything is published.  Returns the load report.  With a later delivery of
+    the whole source, rows that are already published keep their keys.
     """
     return Publisher(spark, source_dir, existing_dir or source_dir, target_root).publish()
 
@@ -247,4 +285,4 @@ def published_schema_rows(tables: dict[str, DataFrame]) -> list[tuple]:
 
 __all__ = ["CheckFailedError", "Publisher", "migrate_all", "restart_migration",
            "dry_run", "read_published", "read_report", "reference_violations", "existing_rows_changes",
-           "published_schema_rows", "latest_published"]
+           "published_schema_rows", "latest_published", "loaded_rows"]

@@ -53,17 +53,22 @@ def schema_rows(table: str, declared: T.StructType, found: T.StructType) -> list
     return rows
 
 
-def validate_source_schemas(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per declared or found column of each source table, with ok when the types agree.
+def validate_schemas(spark: SparkSession, folder: str, schemas: dict[str, T.StructType]) -> DataFrame:
+    """One row per declared or found column of each table, with ok when the types agree.
 
     Only the files' schemas are read (Parquet footers), never the rows.
     """
     rows = []
-    for table, declared in SOURCE_SCHEMAS.items():
+    for table, declared in schemas.items():
         rows.extend(schema_rows(table, declared, read_found_schema(spark, folder, table)))
     return spark.createDataFrame(rows, SCHEMA_REPORT)
 
 
+def validate_source_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per declared or found column of each source table, with ok when the types agree."""
+    return validate_schemas(spark, folder, SOURCE_SCHEMAS)
+
+
 # ------------------------------------------------------------ keys and repeats
 def _raw_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, folder, t, s) for t, s in SOURCE_SCHEMAS.items()}
@@ -211,20 +216,22 @@ def late_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ line reads
 def read_invoice_lines_parallel(spark: SparkSession, folder: str) -> DataFrame:
-    """Every invoice line exactly as stored, repeats included.
+    """Every invoice line exactly as stored, repeats included, dealt out in ranges of its key.
 
-    A Parquet table is split by Spark into byte ranges of row groups, each read
-    by its own task; no row group is read twice or skipped.  For a database
-    source the same job splits on key ranges (see ``carryover.sources.jdbc``).
+    Each partition holds one range of InvoiceLineId.  For a database source the same
+    job reads each range with its own query (see ``carryover.sources.jdbc``).
     """
+    return _lines(spark, folder).repartitionByRange("InvoiceLineId")
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "music_invoice_line", SOURCE_SCHEMAS["music_invoice_line"]).select(
         "InvoiceLineId", "InvoiceId", "TrackId", "UnitPrice", "Quantity")
 
 
 def page_invoice_lines(spark: SparkSession, folder: str, size: int = 800, pages: int = 3) -> DataFrame:
     """The first three pages of 800 invoice lines in InvoiceLineId order."""
-    lines = read_invoice_lines_parallel(spark, folder)
-    return page_rows(lines, ["InvoiceLineId", "InvoiceId", "TrackId", "UnitPrice", "Quantity"], size, pages)
+    return page_rows(_lines(spark, folder), ["InvoiceLineId", "InvoiceId", "TrackId", "UnitPrice", "Quantity"], size, pages)
 
 
 # ------------------------------------------------------- checks of the target

@@ -170,3 +170,39 @@ def test_days_back_do_not_depend_on_the_time_zone(spark):
         assert total() == pytest.approx(before, abs=1e-6)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_later_delivery_keeps_keys_and_adds_only_new_rows(spark):
+    # The first delivery lacks every eleventh key of every source table.
+    def earlier(frame):
+        return frame[frame.iloc[:, 0].to_numpy("int64") % 11 != 0]
+
+    whole = data_dir("sf0.001")
+    part = copy_tables(whole, {t: earlier for t in TABLES if t.startswith("music_")})
+    root = tempfile.mkdtemp(prefix="carryover-target-")
+    publish.migrate_all(spark, part, root, existing_dir=whole)
+    first = {(r["target_table"], r["source_key"]): r for r in publish.loaded_rows(spark, root).collect()}
+    publish.migrate_all(spark, whole, root)
+    publish.migrate_all(spark, whole, root)
+    assert len(publish.published_runs(spark, root)) == 2
+    rows = publish.loaded_rows(spark, root).collect()
+    both = {(r["target_table"], r["source_key"]): r for r in rows}
+    assert len(both) == len(rows) and set(first) < set(both)
+    for key, row in both.items():
+        assert row["load"] == (1 if key in first else 2)
+        assert key not in first or row["new_key"] == first[key]["new_key"]
+    for table in ("Employees", "Orders", "Categories", "Suppliers", "Products"):
+        old = [r["new_key"] for r in first.values() if r["target_table"] == table]
+        new = [r["new_key"] for r in sorted(rows) if r["target_table"] == table and r["load"] == 2]
+        assert new == list(range(max(old) + 1, max(old) + 1 + len(new)))
+    alone = Migration.from_folders(spark, whole).loaded_rows().select("target_table", "source_key").collect()
+    assert {tuple(r) for r in alone} == set(both)
+
+
+def test_renamed_column_of_an_existing_table_publishes_nothing(spark):
+    folder = copy_tables(data_dir("sf0.001"), {"trade_employees": lambda f: f.rename(columns={"Notes": "Remarks"})})
+    root = tempfile.mkdtemp(prefix="carryover-target-")
+    with pytest.raises(CheckFailedError) as failure:
+        publish.migrate_all(spark, folder, root)
+    assert (failure.value.table, failure.value.check) == ("trade_employees", "existing_schemas")
+    assert publish.latest_published(spark, root) is None
