@@ -18,6 +18,7 @@ import os
 import re
 from array import array
 from collections import deque
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -121,6 +122,12 @@ class WordEncoder:
         return np.frombuffer(b"".join(map(self.words.__getitem__, text.split())), np.uint32)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> WordEncoder:
+    """One encoder per Python worker, so that later tasks know the words of earlier ones."""
+    return WordEncoder(path)
+
+
 def possible_cuts(document_ends: np.ndarray, sentence_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions where a sequence may end, in order, with their penalties."""
     ends = np.union1d(document_ends, sentence_ends)
@@ -233,7 +240,7 @@ def pack_sequences(documents: DataFrame, tokenizer_file: str, window: int = WIND
     executor can read it.  Sequence numbers are unique and rise with the partition.
     """
     def pack(batches):
-        packer = _Packer(WordEncoder(tokenizer_file), window, TaskContext.get().partitionId() << 33)
+        packer = _Packer(shared_encoder(tokenizer_file), window, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 packer.add(doc_id, packer.encoder.encode(text.as_py() or ""))
