@@ -1,10 +1,10 @@
 """Remove personal data, and terms that give it away.
 
 Emails, IP addresses, card and phone numbers are found by pattern.  A word can reveal
-such an entity as well: if most texts with the word also name the entity beside it, the
-word says who is meant.  Corpus counts estimate this: for each word near an entity, how
-often the two stand together in different contexts, and in how many different texts the
-word occurs at all.  Words above the disclosure threshold are replaced wherever they occur.
+such an entity as well: if most texts with the word also name the entity in the same
+paragraph, the word says who is meant.  Corpus counts estimate this: in how many different
+texts a word shares a paragraph with an entity, and in how many it occurs at all.  Words
+above the disclosure threshold are replaced wherever they occur.
 
 Everything is done with DataFrame functions.
 """
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from carryover.llm.spans import replaced, with_matches
 from carryover.session import materialize
 
-NEARBY = 40  # code points on either side of an entity that count as its context
-MIN_TOGETHER = 3  # different contexts in which a word must stand beside the same entity
-MIN_REVEALED = 0.5  # share of the texts with a word that must name the entity beside it
+MIN_TOGETHER = 3  # different texts in which a word must share a paragraph with the same entity
+MIN_REVEALED = 0.5  # share of the texts with a word that must name the entity in its paragraph
 MIN_TERM = 4
 
 # In the order in which spans are listed.  A look-behind starts each search at the start of a run.
@@ -33,6 +32,7 @@ HINTS = {"email": "@", "phone": "+"}
 TERM = "term"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _WORD = rf"\p{{L}}{{{MIN_TERM},}}"
+_BLANK_LINES = r"\n\s*\n"
 
 
 def _digits(value: Column) -> Column:
@@ -60,15 +60,34 @@ def find_entities(rows: DataFrame, text: str = "text") -> DataFrame:
     return found.withColumns({kind: F.filter(kind, test) for kind, test in tests.items()})
 
 
-def revealing_terms(contexts: DataFrame, texts: DataFrame) -> DataFrame:
+def naming_paragraphs(texts: DataFrame) -> DataFrame:
+    """Paragraphs that name entities: content (the hash of the text), place, entities and words.
+
+    No entity spans a line end, so a paragraph shows the same ones as its text.
+    """
+    content = F.xxhash64("text").alias("content")
+    found = find_entities(texts.select(content, F.explode(F.split("text", _BLANK_LINES)).alias("text")))
+    entities = F.array_distinct(F.concat(*[F.transform(kind, lambda s: s["value"]) for kind in PATTERNS]))
+    return found.where(sum(F.size(kind) for kind in PATTERNS) > 0).select(
+        "content", F.xxhash64("content", "text").alias("place"), entities.alias("entities"),
+        _words("text").alias("words"))
+
+
+def revealing_terms(paragraphs: DataFrame, texts: DataFrame) -> DataFrame:
     """Words that disclose an entity, with their share of texts that name it.
 
-    ``contexts`` has the columns entity, context and content (the hash of the text),
-    ``texts`` the column text.  Copies of a context or a text count once.
+    ``paragraphs`` are those of ``naming_paragraphs``, ``texts`` has the column text.
+    Copies of a text count once.
     """
-    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(_WORD), F.lit(0))))
-    near = contexts.distinct().select("entity", "context", "content", word.alias("term"))
-    together = (near.groupBy("term", "entity").agg(F.count_distinct("context").alias("together"))
+    named = paragraphs.select("content", "place", F.explode("entities").alias("entity")).distinct()
+    often = named.groupBy("entity").agg(F.count_distinct("content").alias("texts"), F.bit_xor("place").alias("places"))
+    # Entities named in the same paragraphs have the same counts with every word, so one stands for all.
+    often = often.where(F.col("texts") >= MIN_TOGETHER).groupBy("texts", "places").agg(F.min("entity").alias("entity"))
+    named = materialize(named.join(often.select("entity"), "entity", "left_semi"), "disclosure-entities")
+    words = paragraphs.select("place", "words").join(named.select("place").distinct(), "place", "left_semi")
+    near = named.join(words.dropDuplicates(["place"]), "place").select(
+        "entity", "content", F.explode("words").alias("term"))
+    together = (near.groupBy("term", "entity").agg(F.count_distinct("content").alias("together"))
                 .where(F.col("together") >= MIN_TOGETHER).groupBy("term").agg(F.max("together").alias("together")))
     # A word beside many entities cannot reveal one, so its other texts need not be counted.
     beside = near.groupBy("term").agg(F.count_distinct("content").alias("beside"))
@@ -78,15 +97,17 @@ def revealing_terms(contexts: DataFrame, texts: DataFrame) -> DataFrame:
         return together.select("term", F.lit(0.0).alias("revealed"))
     spread = words_of(texts).join(together, "term", "left_semi").groupBy("term").agg(
         F.count_distinct("content").alias("texts"))
-    revealed = F.col("together") / F.greatest("together", "texts")
-    return together.join(spread, "term").select("term", revealed.alias("revealed")).where(
+    return together.join(spread, "term").select("term", (F.col("together") / F.col("texts")).alias("revealed")).where(
         F.col("revealed") >= MIN_REVEALED)
 
 
+def _words(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
+
+
 def words_of(texts: DataFrame) -> DataFrame:
     """The different words of each text, beside the hash of the text."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
-    return texts.select(F.xxhash64("text").alias("content"), F.explode(words).alias("term"))
+    return texts.select(F.xxhash64("text").alias("content"), F.explode(_words("text")).alias("term"))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -96,15 +117,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     counts as an empty text; every row comes back.  Without any entity there are no terms.
     """
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
-    near = F.explode(F.concat(*[F.transform(kind, lambda s: F.struct(
-        s["value"].alias("entity"),
-        F.concat(F.substring("text", F.greatest(s["start"] - NEARBY, F.lit(0)) + 1,
-                             F.least(s["start"], F.lit(NEARBY))),
-                 F.lit(" "), F.substring("text", s["end"] + 1, F.lit(NEARBY))).alias("context")))
-        for kind in PATTERNS]))
-    contexts = find_entities(texts).select(F.xxhash64("text").alias("content"), near.alias("near")).select(
-        "content", "near.*")
-    terms = materialize(revealing_terms(contexts, texts), "disclosure-terms")
+    paragraphs = materialize(naming_paragraphs(texts), "disclosure-paragraphs")
+    terms = materialize(revealing_terms(paragraphs, texts), "disclosure-terms")
     found = find_entities(documents.withColumn("text", F.coalesce("text", F.lit(""))))
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
     if terms.isEmpty():

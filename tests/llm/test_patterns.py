@@ -74,6 +74,19 @@ def test_revealing_term_is_replaced_everywhere(spark):
     assert clean[7] == "We met for lunch again." and clean[8] is None and clean[9] == ""
 
 
+def test_name_in_a_repeated_signature_is_replaced(spark):
+    # Made-up person and address; the block is the same in every text, and the name is far from the address.
+    block = "Quindle Vorbax\nHead of sales and of everything else that has to do with sales\nqv@example.com"
+    texts = [f"Report {i} is ready.\n\n{block}" for i in range(40)]
+    texts += [f"Everything else about sales, the head of them and that which has to do with report {i} is ready."
+              for i in range(60)]
+    texts += ["Ask Vorbax about it."]
+    clean = {r.doc_id: r.text for r in disclosure.sanitised(documents(spark, texts)).collect()}
+    assert clean[0] == f"Report 0 is ready.\n\n{block}".replace("Quindle Vorbax", "[TERM] [TERM]").replace(
+        "qv@example.com", "[EMAIL]")
+    assert clean[50] == texts[50] and clean[100] == "Ask [TERM] about it."
+
+
 def test_ledger_scans_each_blob_once_per_rule_version(spark, tmp_path):
     ledger = f"{tmp_path}/ledger"
     key = "AKIA" + "ABCDEFGHIJKLMNOP"  # made up
