@@ -28,7 +28,7 @@ MAX_TRAINING_CHARS = 200_000
 # Comments, elements without running text, declarations and tags; an unfinished one runs to the end.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|head)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"<]*\"|'[^'<]*'|[\"'])*+)(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
@@ -44,47 +44,66 @@ _ASIDE_NAME = re.compile(
     r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|"
     r"menu|nav\w*|breadcrumbs?|footer|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|social|"
     r"related|comments?|disqus|complementary|contentinfo)(?![a-z])", re.IGNORECASE)
+# Names that say how a page is laid out, as in has-sidebar or comments-open, not what the element holds.
+_LAYOUT_NAME = re.compile(
+    r"(?<![\w-])(?:(?:has|with|without|no)[-_][\w-]+|[\w-]+[-_](?:open|closed|enabled|layout)|"
+    r"content[-_]side-?bar[\w-]*|side-?bar[-_]content[\w-]*)(?![\w-])", re.IGNORECASE)
 _MAIN = frozenset(("article", "main"))
+# Tags of the page's head; they neither hold nor divide text.
+_METADATA = frozenset("head meta link base".split())
 
 ASIDE_WORD, WORD = "aside", "word"
 # Used for kinds that no training page shows, and when no page marks its content.
 DEFAULT_WORD, DEFAULT_ASIDE, DEFAULT_TAG = 1.0, -1.0, -1.0
 
 
+def _named_aside(attributes: str) -> bool:
+    return _ASIDE_NAME.search(attributes) is not None and (
+        _ASIDE_NAME.search(_LAYOUT_NAME.sub("", attributes)) is not None)
+
+
 def tokens(page: str):
-    """Yield (kind, n, text, is_break): runs of words with their count, and tags with an empty text."""
+    """Yield (kind, n, text, is_break): runs of words with their count, and tags with an empty text.
+
+    An <article> or <main> holds main text whatever the elements around it are called,
+    but for an <article> within another or one that is named as a comment or the like.
+    """
     stack: list[tuple[str, bool]] = []
-    in_aside = in_main = 0
+    in_aside = False
+    in_main = in_article = 0
     at = 0
     for match in _TOKEN.finditer(page):
         if match.start() > at:
             yield _words(page[at:match.start()], in_aside)
         at = match.end()
         name = (match["name"] or "").lower()
-        if not name:
+        if not name or name in _METADATA:
             continue
         yield f"{match['close']}{name}", 1, "", name in BLOCKS
         if match["close"]:
             if any(name == opened for opened, _ in stack):
                 while stack:
-                    opened, was_aside = stack.pop()
-                    in_aside -= was_aside
+                    opened, in_aside = stack.pop()
                     in_main -= opened in _MAIN
+                    in_article -= opened == "article"
                     if opened == name:
                         break
         elif name in BLOCKS | ASIDES and name not in VOID and name != "p":
             if name == "li" and stack and stack[-1][0] == "li":
-                in_aside -= stack.pop()[1]
-            aside = name in ASIDES or name == "header" and not in_main or (
-                name not in ("html", "body") and name not in _MAIN and _ASIDE_NAME.search(match["rest"]) is not None)
-            stack.append((name, aside))
-            in_aside += aside
+                in_aside = stack.pop()[1]
+            stack.append((name, in_aside))
+            if name in _MAIN:
+                in_aside = in_aside and name == "article" and (in_article > 0 or _named_aside(match["rest"]))
+            elif name in ASIDES or name == "header" and not in_main or (
+                    name not in ("html", "body") and _named_aside(match["rest"])):
+                in_aside = True
             in_main += name in _MAIN
+            in_article += name == "article"
     if at < len(page):
         yield _words(page[at:], in_aside)
 
 
-def _words(text: str, in_aside: int) -> tuple[str, int, str, bool]:
+def _words(text: str, in_aside: bool) -> tuple[str, int, str, bool]:
     return ASIDE_WORD if in_aside else WORD, len(text.split()), text, False
 
 

@@ -119,6 +119,18 @@ def test_main_text_of_pages():
     assert page_text.extract("just words &lt;here", {}) == "just words <here"
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='has-sidebar'><p>One two three.</p></div>",
+    "<div class='content-sidebar-wrap'><p>One two three.</p><div class='sidebar'>Latest news</div></div>",
+    "<div class='sidebar right'><main><p>One two three.</p></main>Latest news</div>",
+    "<div id='share'><article><p>One two three.</p><div class='ad'>Buy</div></article></div>",
+    "<html><head><meta charset='utf-8'><title>T</title><body><p>One two three.</p>",
+    "<p>One two three.</p><div id='comments'><article class='comment'><p>I disagree.</p></article></div>",
+])
+def test_main_text_inside_layout_elements(page):
+    assert page_text.extract(page, {}) == "One two three."
+
+
 def test_page_query_on_odd_rows(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", None), (None, None, "<p>A b c</p>"), (1, "u", "")],
                                   "page_id bigint, url string, html string")
