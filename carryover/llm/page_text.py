@@ -7,7 +7,8 @@ only cost.  One linear scan finds the run with the highest sum, and the running
 in it, block by block, is the page's main text.
 
 Words inside menus, footers, adverts, forms and the like are told by the element that
-holds them; they count as a kind of their own and are never part of the result.
+holds them.  The scan passes over such elements: they are never part of the result, and
+however long they are, they do not part the text before them from the text after.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ _METADATA = frozenset("head meta link base".split())
 
 ASIDE_WORD, WORD = "aside", "word"
 # Used for kinds that no training page shows, and when no page marks its content.
-DEFAULT_WORD, DEFAULT_ASIDE, DEFAULT_TAG = 1.0, -1.0, -1.0
+DEFAULT_WORD, DEFAULT_TAG = 1.0, -1.0
 
 
 def _named_aside(attributes: str) -> bool:
@@ -63,7 +64,7 @@ def _named_aside(attributes: str) -> bool:
 
 
 def tokens(page: str):
-    """Yield (kind, n, text, is_break): runs of words with their count, and tags with an empty text.
+    """Yield (kind, n, text, is_break, in_aside): runs of words with their count, and tags with an empty text.
 
     An <article> or <main> holds main text whatever the elements around it are called,
     but for an <article> within another or one that is named as a comment or the like.
@@ -79,7 +80,7 @@ def tokens(page: str):
         name = (match["name"] or "").lower()
         if not name or name in _METADATA:
             continue
-        yield f"{match['close']}{name}", 1, "", name in BLOCKS
+        yield f"{match['close']}{name}", 1, "", name in BLOCKS, in_aside
         if match["close"]:
             if any(name == opened for opened, _ in stack):
                 while stack:
@@ -103,8 +104,8 @@ def tokens(page: str):
         yield _words(page[at:], in_aside)
 
 
-def _words(text: str, in_aside: bool) -> tuple[str, int, str, bool]:
-    return ASIDE_WORD if in_aside else WORD, len(text.split()), text, False
+def _words(text: str, in_aside: bool) -> tuple[str, int, str, bool, bool]:
+    return ASIDE_WORD if in_aside else WORD, len(text.split()), text, False, in_aside
 
 
 def learn(pages: list[str]) -> dict[str, float]:
@@ -116,7 +117,7 @@ def learn(pages: list[str]) -> dict[str, float]:
         opened = [i for i, t in enumerate(found) if t[0] in _MAIN]
         closed = [i for i, t in enumerate(found) if t[0].lstrip("/") in _MAIN and t[0][0] == "/"]
         if len(opened) == len(closed) == 1 and opened[0] < closed[0]:
-            for i, (kind, n, _, _) in enumerate(found):
+            for i, (kind, n, *_) in enumerate(found):
                 (inside if opened[0] < i < closed[0] else outside)[kind] += n
     n_inside, n_outside = sum(inside.values()) + 1, sum(outside.values()) + 1
     weights = {}
@@ -133,15 +134,17 @@ def extract(page: str, weights: dict[str, float]) -> str:
     found = list(tokens(page))
     best = total = 0.0
     first = start = end = 0
-    for i, (kind, n, _, _) in enumerate(found):
-        default = DEFAULT_WORD if kind == WORD else DEFAULT_ASIDE if kind == ASIDE_WORD else DEFAULT_TAG
+    for i, (kind, n, _, _, in_aside) in enumerate(found):
+        if in_aside:
+            continue
+        default = DEFAULT_WORD if kind == WORD else DEFAULT_TAG
         if total <= 0:
             total, first = 0.0, i
         total += n * weights.get(kind, default)
         if total > best:
             best, start, end = total, first, i + 1
     blocks, current = [], []
-    for kind, _, text, is_break in found[start:end]:
+    for kind, _, text, is_break, _ in found[start:end]:
         if is_break:
             blocks.append("".join(current))
             current = []

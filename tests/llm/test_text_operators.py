@@ -131,6 +131,13 @@ def test_main_text_inside_layout_elements(page):
     assert page_text.extract(page, {}) == "One two three."
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_long_advert_does_not_part_the_text(element):
+    links = "<li><a href='/'>Buy this very good thing now</a></li>" * 50
+    page = f"<{element}><p>One two three four.</p><div class='ad'><ul>{links}</ul></div><p>Five six seven eight.</p></{element}>"
+    assert page_text.extract(page, {}) == "One two three four.\n\nFive six seven eight."
+
+
 def test_page_query_on_odd_rows(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", None), (None, None, "<p>A b c</p>"), (1, "u", "")],
                                   "page_id bigint, url string, html string")
