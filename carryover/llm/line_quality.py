@@ -1,7 +1,9 @@
 """Line-first cleaning: judge each line, remove the failures, then judge what is left of the document.
 
-A line is removed if it is a menu (words separated by bars), is loaded with
-symbols, shouts, carries a licence or site notice, or repeats an earlier line.
+A line is removed if it is a menu (words separated by bars), has no sentence
+punctuation, as titles and menu entries have none, is loaded with symbols, shouts, or
+repeats an earlier line.  Of a line with a licence or site notice, only the sentences
+that carry the notice are removed.
 A document is rejected if too much of its text is in removed lines, or if it
 fails the counts that hold for a whole text: too few words, or too many words in
 five-word windows that the text repeats.
@@ -31,6 +33,11 @@ NOTICE = re.compile(
     rb"cookie settings|javascript is disabled|click here|skip to content|back to top|sign up for|log ?in to|"
     rb"subscribe to our|share (this|on)")
 
+# Marks that end a sentence in one script or another.  Thai, Lao, Khmer and Burmese text needs none.
+SENTENCE_MARK = re.compile("[.!?\u2026\u3002\uff01\uff1f\uff0e\uff61\u061f\u06d4\u0964\u0965\u0589\u1362\u1367"
+                           "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]")
+_SENTENCE_GAP = re.compile(rb"(?:(?<=[.!?])|(?<=[.!?][\"')]))[ \t]+|(?<=\xe3\x80\x82)")
+
 ASSESSMENT_TYPE = ("struct<n_words:bigint, word_chars:bigint, n_symbols:bigint, n_dup_lines:bigint, "
                    "n_repeat_words:bigint, lost_chars:bigint, clean_text:string>")
 
@@ -62,14 +69,21 @@ def repeated_words(parts: list[bytes]) -> int:
 
 
 def fails(line: bytes, parts: list[bytes]) -> bool:
-    """Whether a line with words is a menu, symbol noise, shouting or a notice."""
+    """Whether a line with words is a menu, symbol noise, shouting or no sentence."""
     size = sum(map(len, parts))
     n_symbols = len(line) - len(line.translate(None, _SYMBOLS))
     if line.count(b"|") >= MIN_BARS or n_symbols > MAX_SYMBOL_SHARE * size:
         return True
     if len(parts) >= MIN_SHOUTED_WORDS and line.isupper():
         return True
-    return NOTICE.search(line.lower()) is not None
+    return b"." not in line and SENTENCE_MARK.search(line.decode()) is None
+
+
+def without_notices(line: bytes) -> bytes:
+    """The line without the sentences that carry a notice."""
+    if not NOTICE.search(line.lower()):
+        return line
+    return b" ".join(s for s in _SENTENCE_GAP.split(line) if not NOTICE.search(s.lower()))
 
 
 def assess(text: bytes) -> tuple[int, int, int, int, int, int, bytes]:
@@ -86,10 +100,11 @@ def assess(text: bytes) -> tuple[int, int, int, int, int, int, bytes]:
             lost += characters(b"".join(line_parts))
         else:
             earlier.add(line)
-            if fails(line, line_parts):
-                lost += characters(b"".join(line_parts))
-            else:
-                kept.append(line)
+            rest = b"" if fails(line, line_parts) else without_notices(line)
+            if rest is not line:
+                lost += characters(b"".join(line_parts)) - characters(b"".join(rest.split()))
+            if rest:
+                kept.append(rest)
     return (len(parts), characters(text.translate(None, _SPACE)), len(text) - len(text.translate(None, _SYMBOLS)),
             n_repeats, repeated_words(parts), lost, b"\n".join(kept))
 

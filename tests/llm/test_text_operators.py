@@ -9,9 +9,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from carryover.llm import benchmark_overlap, page_text, queries, sequence_packing
+from carryover.llm import benchmark_overlap, line_quality, page_text, queries, sequence_packing
 from .corpus_rows import ODD_TEXTS, documents, folder_of, texts_of, written
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -105,6 +106,17 @@ def test_line_counts_match_plain_counts(spark):
         assert not (row.kept and row.base_failed)
 
 
+def test_menu_lines_and_notices_in_running_text(spark):
+    menu = "Home\nProducts\nAbout us\nOur team\nContact\nOpening hours\nJobs and careers\nNews"
+    prose = "The company lost market share on the coast. " + " ".join(f"It opened shop number {i} in town {i}." for i in range(30))
+    notice = "The roof was new. All rights reserved. The garden was old."
+    rows = documents(spark, [menu, prose, notice]).select("doc_id", line_quality.line_assessment(F.col("text")).alias("found"))
+    found = {r.doc_id: r for r in rows.select("doc_id", "found.*", line_quality.is_kept(F.col("found")).alias("kept")).collect()}
+    assert not found[0].kept and found[0].clean_text == "" and found[0].lost_chars == found[0].word_chars
+    assert found[1].kept and found[1].clean_text.endswith("It opened shop number 29 in town 29.")
+    assert found[2].clean_text == "The roof was new. The garden was old." and found[2].lost_chars == len("Allrightsreserved.")
+
+
 def test_main_text_of_pages():
     marked = ("<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href='/'>Home</a></li></ul></nav>"
               "<!-- x --><article><h1>Head &amp; tail</h1><p>First <b>bold</b>\n text.<br><p>Second one</p>"
