@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carryover.llm.columns import maybe_in
 from carryover.llm.spans import replaced, with_matches
 from carryover.session import materialize
 
@@ -90,13 +91,14 @@ def revealing_terms(paragraphs: DataFrame, texts: DataFrame) -> DataFrame:
     together = (near.groupBy("term", "entity").agg(F.count_distinct("content").alias("together"))
                 .where(F.col("together") >= MIN_TOGETHER).groupBy("term").agg(F.max("together").alias("together")))
     # A word beside many entities cannot reveal one, so its other texts need not be counted.
-    beside = near.groupBy("term").agg(F.count_distinct("content").alias("beside"))
+    beside = paragraphs.select("content", F.explode("words").alias("term")).groupBy("term").agg(
+        F.count_distinct("content").alias("beside"))
     together = together.join(beside, "term").where(F.col("together") >= MIN_REVEALED * F.col("beside"))
     together = materialize(together.select("term", "together"), "disclosure-candidates")
     if together.isEmpty():
         return together.select("term", F.lit(0.0).alias("revealed"))
-    spread = words_of(texts).join(together, "term", "left_semi").groupBy("term").agg(
-        F.count_distinct("content").alias("texts"))
+    spread = maybe_in(words_of(texts), together, "term", "left_semi").join(together, "term", "left_semi")
+    spread = spread.groupBy("term").agg(F.count_distinct("content").alias("texts"))
     return together.join(spread, "term").select("term", (F.col("together") / F.col("texts")).alias("revealed")).where(
         F.col("revealed") >= MIN_REVEALED)
 
@@ -123,7 +125,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
     if terms.isEmpty():
         return found.withColumn(TERM, none)
-    by_text = materialize(words_of(texts).join(terms, "term").groupBy("content").agg(
+    by_text = materialize(maybe_in(words_of(texts), terms, "term", "left_semi").join(terms, "term").groupBy("content").agg(
         F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.sort_array(F.collect_set("term")), "|"),
                  F.lit(r")(?!\p{L})")).alias("pattern")), "disclosure-texts")
     named = found.withColumn("content", F.xxhash64("text")).join(by_text, "content", "left")
