@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.llm import (benchmark_overlap, disclosure, language_profiles, line_quality, near_duplicates, page_text,
-                           secret_ledger, sequence_packing, spans, toxicity, weak_quality)
+from carryover.llm import (benchmark_overlap, collocations, disclosure, language_profiles, line_quality, near_duplicates,
+                           page_text, secret_ledger, sequence_packing, source_mix, spans, toxicity, weak_quality)
 from carryover.llm.columns import held_out
 from carryover.session import work_path
 
@@ -107,3 +107,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of each document, and the one document of each that stays."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix in which every source has its share."""
+    mixed = source_mix.mix_sources(table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.collocations(table(spark, folder, "documents"))
