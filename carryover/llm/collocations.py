@@ -4,10 +4,11 @@ Every word starts one window of up to five words that ends with its piece of tex
 these longest windows are counted; ROLLUP over their word columns then sums them up to
 the counts of all shorter phrases, since every phrase is the beginning of some window.
 
-Most windows end early.  A first pass counts pairs of neighbouring words in a fixed number
-of slots.  A pair in a slot with fewer than ``MIN_COUNT`` occurrences is surely rare, and so
-is every phrase that holds it, so windows stop there.  This only leaves out phrases that
-are too rare to be reported.
+Most windows end early.  First, pairs of neighbouring words are counted in hash slots, then
+threes whose pairs may be frequent.  What falls into a slot with fewer than ``MIN_COUNT``
+occurrences is surely rare, and so is every phrase that holds it, so windows stop there.
+This only leaves out phrases that are too rare to be reported.  There is a slot for every few
+words up to ``MOST_SLOTS``; beyond that, fewer windows end early, and the result stays the same.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from carryover.session import materialize
 LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
-PAIR_SLOTS = 1 << 24
+FEWEST_SLOTS, MOST_SLOTS = 1 << 16, 1 << 29  # one bit each is sent to every task
 CHUNK_BYTES = 4 << 20
 TOP_GROUPS = 16
 
@@ -67,13 +68,34 @@ def _chunks(batches) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
         yield chunk(lang)
 
 
-def _pair_slots(lang: str, ids: np.ndarray, words: list[bytes], slots: int) -> np.ndarray:
-    """The slot of each word and its successor; -1 if either is the end of a piece."""
-    codes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))[ids]
-    pairs = codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:] + np.uint64(xxhash.xxh3_64_intdigest(lang))
-    pairs = (pairs ^ (pairs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    found = ((pairs >> np.uint64(32)) % np.uint64(slots)).astype(np.int64)
-    return np.where((ids[:-1] > 0) & (ids[1:] > 0), found, -1)
+def _codes(lang: str, ids: np.ndarray, words: list[bytes]) -> np.ndarray:
+    """A hash of each word in text order, different per language."""
+    known = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
+    return known[ids] ^ np.uint64(xxhash.xxh3_64_intdigest(lang))
+
+
+def _slots(codes: np.ndarray, length: int, slots: int) -> np.ndarray:
+    """The slot of the ``length`` words from each place on."""
+    key = np.zeros(len(codes) - length + 1, np.uint64)
+    for i in range(length):
+        key = (key ^ codes[i:i + len(key)]) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(32)
+    return (key & np.uint64(slots - 1)).astype(np.int64)
+
+
+def _may_be_frequent(ids: np.ndarray, codes: np.ndarray, known: list[np.ndarray]) -> list[np.ndarray]:
+    """For phrases of one, two … words: whether the phrase from each place on may be frequent.
+
+    ``known`` holds a bit per slot for phrases of two words, three words and so on.
+    """
+    levels = [ids > 0]
+    for length, bits in enumerate(known, 2):
+        both = levels[-1][:-1] & levels[-1][1:]
+        at = np.flatnonzero(both)
+        slot = _slots(codes, length, 64 * len(bits))[at]
+        both[at] = (bits[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1) > 0
+        levels.append(both)
+    return levels
 
 
 def _different(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,42 +112,52 @@ def _different(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows[first], np.diff(np.append(first, len(rows)))
 
 
-def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
+def _slot_number(texts: DataFrame) -> int:
+    """A power of two that gives a slot to every few words, within fixed bounds."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max(1 << (size // 32).bit_length(), FEWEST_SLOTS), MOST_SLOTS)
+
 
+def frequent_slots(texts: DataFrame, known: list[np.ndarray], min_count: int, slots: int) -> np.ndarray:
+    """One bit per slot: whether the phrases that fall into it occur ``min_count`` times or more together.
+
+    The phrases are one word longer than those that ``known`` tells about.
+    """
+    length = len(known) + 2
 
-def frequent_pair_slots(documents: DataFrame, min_count: int = MIN_COUNT, slots: int = PAIR_SLOTS) -> np.ndarray:
-    """One flag per slot: whether the word pairs that fall into it occur ``min_count`` times or more."""
     def count(batches):
         for lang, ids, words in _chunks(batches):
-            found = _pair_slots(lang, ids, words, slots)
-            slot, n = np.unique(found[found >= 0], return_counts=True)
+            codes = _codes(lang, ids, words)
+            shorter = _may_be_frequent(ids, codes, known)[-1]
+            slot, n = np.unique(_slots(codes, length, slots)[shorter[:-1] & shorter[1:]], return_counts=True)
             yield pa.RecordBatch.from_pydict({"slot": slot.astype(np.int32), "n": n.astype(np.int64)})
 
-    counted = _texts(documents).mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
-    frequent = np.zeros(slots, bool)  # at most ``slots`` numbers reach the driver
-    frequent[counted.where(F.col("n") >= min_count).select("slot").toArrow()["slot"].to_numpy()] = True
-    return frequent
+    counted = texts.mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+    bit = F.expr("shiftleft(1L, slot & 63)")
+    packed = counted.where(F.col("n") >= min_count).groupBy(F.shiftright("slot", 6).alias("at")).agg(
+        F.bit_or(bit).alias("bits")).toArrow()  # at most a 64th of the slots
+    bits = np.zeros(slots // 64, np.uint64)
+    bits[packed["at"].to_numpy()] = packed["bits"].to_numpy().view(np.uint64)
+    return bits
 
 
-def longest_windows(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
+def longest_windows(texts: DataFrame, known: list[np.ndarray]) -> DataFrame:
     """(lang, word1 … word5, n): the window that starts at each word, counted per chunk of text.
 
-    A window ends with its piece or before the first surely rare pair; the columns after its end are NULL.
+    A window ends with its piece or before the first surely rare phrase; the columns after its end are NULL.
     """
-    flags, slots = np.packbits(frequent), len(frequent)
-
     def windows(batches):
-        known = np.unpackbits(flags, count=slots).astype(bool)
         for lang, ids, words in _chunks(batches):
-            slot = _pair_slots(lang, ids, words, slots)
-            goes_on = (slot >= 0) & known[slot]
+            levels = _may_be_frequent(ids, _codes(lang, ids, words), known)
             size = len(ids) - LONGEST
             table = np.zeros((size, LONGEST), np.int32)
-            inside = ids[:size] > 0
+            inside = np.ones(size, bool)
             for i in range(LONGEST):
+                # The word goes on with the window if the longest phrase known about that ends with it does.
+                length = min(i + 1, len(levels))
+                first = i + 1 - length
+                inside &= levels[length - 1][first:first + size]
                 table[:, i] = np.where(inside, ids[i:i + size], 0)
-                inside &= goes_on[i:i + size]
             rows, n = _different(table[table[:, 0] > 0])
             names = pa.array(words, pa.binary()).cast(pa.string())
             for at in range(0, len(rows), 100_000):
@@ -135,14 +167,17 @@ def longest_windows(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
                     [pa.array([lang] * len(part), pa.string()), *columns, pa.array(n[at:at + 100_000], pa.int64())],
                     names=["lang", *WORDS, "n"])
 
-    return _texts(documents).mapInArrow(
-        windows, "lang string, " + ", ".join(f"{w} string" for w in WORDS) + ", n bigint")
+    return texts.mapInArrow(windows, "lang string, " + ", ".join(f"{w} string" for w in WORDS) + ", n bigint")
 
 
-def phrase_counts(documents: DataFrame, min_count: int = MIN_COUNT, slots: int = PAIR_SLOTS) -> DataFrame:
+def phrase_counts(documents: DataFrame, min_count: int = MIN_COUNT, slots: int | None = None) -> DataFrame:
     """(lang, length, phrase, n) of all phrases with ``min_count`` occurrences or more, and all words of a language as length 0."""
-    windows = longest_windows(documents, frequent_pair_slots(documents, min_count, slots))
-    summed = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed_over"))
+    texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
+    slots = slots or _slot_number(texts)
+    known: list[np.ndarray] = []
+    for _ in range(2):
+        known.append(frequent_slots(texts, known, min_count, slots))
+    summed = longest_windows(texts, known).rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed_over"))
     length = F.lit(LONGEST) - F.bit_count("summed_over").cast("int")
     # A padded window also comes up at lengths beyond its end; only its own words make a phrase.
     phrase = F.concat_ws(" ", *WORDS)
@@ -157,7 +192,8 @@ def _part(first: int | Column, size: Column) -> Column:
     return F.array_join(F.slice(F.split("phrase", " "), first, size), " ")
 
 
-def collocations(documents: DataFrame, top: int = TOP, min_count: int = MIN_COUNT, slots: int = PAIR_SLOTS) -> DataFrame:
+def collocations(documents: DataFrame, top: int = TOP, min_count: int = MIN_COUNT, slots: int | None = None
+                 ) -> DataFrame:
     """The ``top`` phrases of two to five words of each language by how much they exceed chance.
 
     ``documents`` has the columns text and lang; others are ignored.  A NULL lang counts as

@@ -49,7 +49,7 @@ def test_collocations_equal_plain_counting(spark):
             for _ in range(150)]
     rows += [("New York city of the north. " * 30, "a")] * 3 + [(t, "b") for t in ODD_TEXTS]
     table = spark.createDataFrame([(t, lang, 1) for t, lang in rows], "text string, lang string, n int")
-    for slots in (1 << 16, 1):  # with one slot no pair is known to be rare
+    for slots in (None, 64):  # in so few slots no pair is known to be rare
         got = collocations.collocations(table, top=40, min_count=5, slots=slots)
         assert sorted(map(tuple, got.collect())) == plain_collocations(rows, 40, 5)
     assert collocations.collocations(table.limit(0)).count() == 0
