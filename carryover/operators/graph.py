@@ -113,3 +113,33 @@ def forest_walk(edges: DataFrame, cut: DataFrame, label: str = "forest") -> Data
             "id", "anc", "desc", F.col("_e_end").alias("end"),
             (F.col("depth") + F.col("_e_depth")).cast("int").alias("depth")), f"{label}-{k}")
     return state.select("id", "end", "depth", F.col("desc").alias("descendants"))
+
+
+def connected_components(links: DataFrame, label: str = "components") -> DataFrame:
+    """(node, component) for every node of the undirected ``links`` (a, b); a component is named by its smallest node.
+
+    In each round every node moves to its neighbour that comes first in a random order, and links
+    follow their ends.  Links inside a merged node disappear, so finished components take no
+    further part, and the number of rounds grows with the logarithm of the largest component.
+    """
+    def first_in_round(column: str):
+        return F.struct(F.xxhash64(F.lit(number), column), F.col(column))
+
+    edges = materialize(links.select("a", "b").where(F.col("a") != F.col("b")).distinct(), f"{label}-links")
+    at = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct().withColumn("at", F.col("node"))
+    number = 0
+    while not edges.isEmpty():
+        number += 1
+        both = edges.union(edges.select("b", "a"))
+        first = both.groupBy("a").agg(F.min(first_in_round("b")).alias("first"))
+        moves = materialize(first.where(F.col("first") < first_in_round("a")).select(
+            F.col("a").alias("from"), F.col("first.b").alias("to")), f"{label}-moves")
+
+        def moved(rows: DataFrame, column: str) -> DataFrame:
+            return rows.join(moves, F.col(column) == F.col("from"), "left").withColumn(
+                column, F.coalesce("to", column)).drop("from", "to")
+
+        edges = materialize(moved(moved(edges, "a"), "b").where(F.col("a") != F.col("b")).distinct(), f"{label}-links")
+        at = materialize(moved(at, "at"), f"{label}-nodes")
+    names = at.groupBy("at").agg(F.min("node").alias("component"))
+    return at.join(names, "at").select("node", "component")

@@ -47,20 +47,20 @@ def assign_keys(df: DataFrame, key: str, start: int, new_key: str = "new_key",
     names keep their keys, and the rank counts the others only.  The result is written
     to the shared folder, so later jobs read the keys instead of recomputing them.
     """
-    rows = materialize(df, f"{label}-input")
+    rows = materialize(df.select(key), f"{label}-input")
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.count(F.col(key)).alias("keys")).first()
     n, non_null = int(stats["n"]), int(stats["keys"])
     if n != non_null:
         raise KeyConflictError(f"{label}: {n - non_null} rows have a NULL {key}")
     if n == 0:
-        return rows.withColumn(new_key, F.lit(None).cast("bigint"))
+        return df.withColumn(new_key, F.lit(None).cast("bigint"))
 
     repeats = materialize(rows.groupBy(key).count().where(F.col("count") > 1), f"{label}-repeats")
     shown = ", ".join(str(r[0]) for r in repeats.limit(5).collect())
     if shown:
         raise KeyConflictError(f"{label}: {repeats.count()} values of {key} are repeated by rows that differ; all are "
                                f"in {repeats.inputFiles()[0].rsplit('/', 1)[0]} (e.g. {shown})")
-    fresh = rows.select(key)
+    fresh = rows
     if known is not None:
         fresh = fresh.join(known, F.col(key) == F.col("old_key"), "left_anti")
 
@@ -78,7 +78,7 @@ def assign_keys(df: DataFrame, key: str, start: int, new_key: str = "new_key",
         F.col(key).alias("_key"), (F.col("_before") + F.col("_id").bitwiseAND((1 << 33) - 1) + 1).alias(new_key))
     if known is not None:
         numbered = numbered.unionByName(known.select(F.col("old_key").alias("_key"), F.col("new_key").alias(new_key)))
-    return materialize(rows.join(numbered, F.col(key) == F.col("_key")).drop("_key"), f"{label}-numbered")
+    return materialize(df.join(numbered, F.col(key) == F.col("_key")).drop("_key"), f"{label}-numbered")
 
 
 def key_map(numbered: DataFrame, key: str, new_key: str = "new_key") -> DataFrame:

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from carryover.functions.text import contact_name, utf16_units
 from carryover.operators.joins import enrich
-from carryover.plans import matching, phased, publish, reports
+from carryover.plans import discovery, matching, phased, publish, reports
 from carryover.plans.migration import Migration
 from carryover.session import work_path
+from carryover.sources.parquet import read_source, read_table
+from carryover.sources.schemas import EXISTING_SCHEMAS
 from carryover.streaming import loads
 
 
@@ -219,9 +221,6 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return loads.stream_daily_sales(spark, folder, work_path(spark, "stream-daily-sales"))
 
 
-
-
-
 # ------------------------------------------------------------ phased and matching
 def incremental_order_migration(spark: SparkSession, folder: str, cutover: str = "2020-01-01 00:00:00"
                                 ) -> DataFrame:
@@ -229,11 +228,27 @@ def incremental_order_migration(spark: SparkSession, folder: str, cutover: str =
     return phased.phased_orders(_migration(spark, folder), work_path(spark, "phased-orders"), cutover)
 
 
+def _branch_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The target's customers of a branch, which it keeps in a table of their own."""
+    return read_table(spark, folder, "trade_branch_customers", EXISTING_SCHEMAS["trade_customers"])
+
+
 def customer_match_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Source customers that probably already exist in the target under another key."""
-    return matching.customer_match_candidates(_migration(spark, folder))
+    return matching.customer_match_candidates(_migration(spark, folder), _branch_customers(spark, folder))
+
+
+def customer_master(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per real customer of both databases, with its orders on either side."""
+    return matching.customer_master(_migration(spark, folder), _branch_customers(spark, folder))
+
+
+def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """All orders of both databases, filed under one record per real customer."""
+    return matching.merge_customers(_migration(spark, folder), _branch_customers(spark, folder), work_path(spark, "merged-customers"))
+
 
+def discover_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Source columns whose values nearly all occur in the key of a table."""
+    return discovery.discover_references(read_source(spark, folder))
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "Migration", "annotations", "contact_name", "utf16_units", "enrich", "reports", "publish",
-    "work_path", "loads", "matching", "phased"}]

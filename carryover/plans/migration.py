@@ -19,9 +19,10 @@ from carryover.functions.text import contact_name, digits_text
 from carryover.operators.checks import (
     CheckFailedError, check_not_null, check_unique, check_widths, distinct_rows, fail_if_any, union_all,
 )
+from carryover.operators.digest import row_digest
 from carryover.operators.joins import enrich, hot_values, lookup_join
 from carryover.operators.keys import assign_keys, key_map, max_key, remap_reference
-from carryover.operators.reshape import conform, widen_schema
+from carryover.operators.reshape import conform, fill_defaults, widen_schema
 from carryover.session import materialize
 from carryover.sources.parquet import read_existing, read_source
 from carryover.sources.schemas import (
@@ -46,12 +47,14 @@ class Migration:
     key map share one written copy of it.  ``earlier`` holds the ``loaded_rows`` of an
     earlier run over an earlier delivery of the source: its rows keep their keys, new
     rows get keys above them, and references to rows that have arrived since are filled.
+    ``is_distinct`` says that no source row is repeated.
     """
 
-    def __init__(self, spark: SparkSession, source: dict[str, DataFrame],
-                 existing: dict[str, DataFrame] | None = None, earlier: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, source: dict[str, DataFrame], existing: dict[str, DataFrame] | None = None,
+                 earlier: DataFrame | None = None, is_distinct: bool = False):
         self.spark = spark
         self.source = source
+        self.is_distinct = is_distinct
         self.existing_tables = existing or {}
         self.earlier = earlier
         self._memo: dict[str, object] = {}
@@ -69,7 +72,7 @@ class Migration:
     # ------------------------------------------------------------------ inputs
     def distinct(self, table: str) -> DataFrame:
         """Distinct rows of a source table."""
-        return distinct_rows(self.source[table])
+        return self.source[table] if self.is_distinct else distinct_rows(self.source[table])
 
     def existing(self, target: str) -> DataFrame:
         """Rows already in a target table (empty for a table that starts empty)."""
@@ -215,6 +218,8 @@ class Migration:
         Lines are dealt out in ranges of their key, so no single invoice or track can
         concentrate the rows in one task, and the deduplication needs no further shuffle.
         """
+        if self.is_distinct:
+            return self.source["music_invoice_line"]
         return distinct_rows(self.source["music_invoice_line"].repartitionByRange("InvoiceLineId"))
 
     def line_violations(self) -> DataFrame:
@@ -266,34 +271,45 @@ class Migration:
                        target_schema("Order Details"))
 
     # ------------------------------------------------------------- loaded rows
-    def loaded_rows(self) -> DataFrame:
-        """One row per source row that is loaded: its new key, its rewritten references and the load it came with.
+    def loaded_rows(self, gone: DataFrame | None = None) -> DataFrame:
+        """One row per source row that this or an earlier load brought in: its keys, its load and what became of it.
 
-        ``new_key`` of an order line is its OrderID and ``reference_key`` its ProductID.
+        ``new_key`` of an order line is its OrderID and ``reference_key`` its ProductID; ``digest`` stands for all its
+        target columns.  ``status`` is ``gone`` for the rows (target_table, source_key) of ``gone``, ``new`` in the
+        load that brings a row, then ``changed`` or ``same``, and ``dropped`` once a parent that it needs is missing.
         """
         def rows(df: DataFrame, table: str, source: str, new: str, reference: str | None = None,
                  category: str | None = None) -> DataFrame:
             columns = {"source_key": source, "new_key": new, "reference_key": reference, "category_key": category}
-            return df.select(F.lit(table).alias("target_table"), *[
-                (F.col(c) if c else F.lit(None)).cast("bigint").alias(name) for name, c in columns.items()])
+            target = {f"target_{f.name}": F.col(f.name).cast(f.dataType) for f in TARGET_SCHEMAS[table].fields}
+            return fill_defaults(df, TARGET_SCHEMAS[table]).select(F.lit(table).alias("target_table"), *[
+                (F.col(c) if c else F.lit(None)).cast("bigint").alias(name) for name, c in columns.items()],
+                *[c.alias(name) for name, c in target.items()]).withColumn("digest", row_digest(list(target))).drop(*target)
 
-        customers = self.distinct("music_customer")
         loaded = union_all([
             rows(self.employees_with_lineage(), "Employees", "_src_id", "EmployeeID", "ReportsTo"),
-            rows(customers, "Customers", "CustomerId", "CustomerId"),
+            rows(self.new_customers(), "Customers", "CustomerID", "CustomerID"),
             rows(self.orders_with_lineage(), "Orders", "_src_id", "OrderID", "EmployeeID"),
-            rows(self.categories_numbered(), "Categories", "_src_id", "CategoryID"),
-            rows(self.suppliers_numbered(), "Suppliers", "_src_id", "SupplierID"),
+            rows(self.categories_numbered().withColumnRenamed("Name", "CategoryName"), "Categories", "_src_id", "CategoryID"),
+            rows(self.suppliers_numbered().withColumnRenamed("Name", "CompanyName"), "Suppliers", "_src_id", "SupplierID"),
             rows(self.products_with_lineage(), "Products", "_src_id", "ProductID", "SupplierID", "CategoryID"),
-            rows(self.resolved_lines(), "Order Details", "InvoiceLineId", "OrderID", "ProductID")])
-        load = F.lit(1)
-        if self.earlier is not None:
+            rows(self.resolved_lines().withColumn("Discount", F.lit(0)), "Order Details", "InvoiceLineId", "OrderID", "ProductID")])
+        row = ["target_table", "source_key"]
+        if self.earlier is None:
+            loaded = loaded.withColumns({"load": F.lit(1), "status": F.lit("new")})
+        else:
             this_load = max_key(self.earlier, "load") + 1
-            before = self.earlier.select("target_table", "source_key", F.col("load").alias("_load"))
-            loaded = loaded.join(before, ["target_table", "source_key"], "left")
-            load = F.coalesce("_load", F.lit(this_load))
-        return loaded.select("target_table", "source_key", load.cast("int").alias("load"), "new_key", "reference_key",
-                             "category_key")
+            before = self.earlier.select(*row, F.col("load").alias("_load"), F.col("digest").alias("_digest"),
+                                         F.col("new_key").alias("_new_key"))
+            status = (F.when(F.col("new_key").isNull(), "dropped").when(F.col("_load").isNull(), "new")
+                      .when(F.col("digest").eqNullSafe(F.col("_digest")), "same").otherwise("changed"))
+            loaded = loaded.join(before, row, "full").withColumns({
+                "status": status, "load": F.coalesce("_load", F.lit(this_load)), "new_key": F.coalesce("new_key", "_new_key")})
+        if gone is not None:
+            loaded = loaded.join(gone.select(*row, F.lit(True).alias("_gone")), row, "left").withColumn(
+                "status", F.when(F.col("_gone") & (F.col("status") != "dropped"), "gone").otherwise(F.col("status")))
+        return loaded.select(*row, F.col("load").cast("int").alias("load"), "new_key", "reference_key", "category_key", "digest",
+                             "status")
 
     # ------------------------------------------------------------ whole tables
     NEW_ROWS = {

@@ -10,16 +10,19 @@ Layout under a target root::
 
     runs/<fingerprint>-<attempt>/<table>/existing/   rows that were already there
     runs/<fingerprint>-<attempt>/<table>/new/        rows this run adds
-    runs/<fingerprint>-<attempt>/_loaded/            source keys, new keys and references
+    runs/<fingerprint>-<attempt>/_source/<table>/    latest delivered version of every source row
+    runs/<fingerprint>-<attempt>/_loaded/            source keys, new keys, references and status
     runs/<fingerprint>-<attempt>/_report/            load report, written last
 
 The fingerprint names the inputs (paths, sizes and modification times of the
-source and existing tables).  A run whose fingerprint is already published is
-not repeated, so the source is never appended twice.  Partial attempts are
+source and existing tables).  If the latest published run has it, nothing is done,
+so the source is never appended twice.  Partial attempts are
 ignored, never read and never deleted by a later run.
 
-A run over a later delivery of the source starts from the keys of the latest
-published run: rows loaded before keep their keys, other rows get higher ones.
+A run over a later delivery of the source starts from the latest published run.  Rows
+that the delivery lacks go on in their last delivered version, so the target keeps them.
+Rows loaded before keep their keys, other rows get higher ones, and a key that was given
+once is never given to another row.
 """
 
 from __future__ import annotations
@@ -31,18 +34,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.operators.checks import (
-    CheckFailedError, check_reference, fail_if_any, null_columns, union_all,
+    CheckFailedError, check_reference, distinct_rows, fail_if_any, key_conflicts, null_columns, union_all,
 )
 from carryover.plans.migration import Migration, target_schema
 from carryover.plans.reports import TABLE_ORDER, load_report
-from carryover.session import hadoop_fs, join_path, list_dirs, path_exists
-from carryover.sources.parquet import table_path
+from carryover.session import hadoop_fs, join_path, list_dirs, materialize, path_exists
+from carryover.sources.parquet import read_existing, read_source, table_path
 from carryover.sources.schemas import (
-    EXISTING_SCHEMAS, SOURCE_SCHEMAS, TARGET_KEYS, TARGET_REFERENCES, TARGET_SCHEMAS, WIDTH_METADATA_KEY,
+    EXISTING_SCHEMAS, EXISTING_TABLE_OF, SOURCE_KEYS, SOURCE_SCHEMAS, TARGET_KEYS, TARGET_REFERENCES, TARGET_SCHEMAS,
+    WIDTH_METADATA_KEY,
 )
 
 REPORT_DIR = "_report"
 LOADED_DIR = "_loaded"
+SOURCE_DIR = "_source"
+TARGET_OF = {"music_employee": "Employees", "music_customer": "Customers", "music_invoice": "Orders", "music_genre": "Categories",
+             "music_artist": "Suppliers", "music_track": "Products", "music_invoice_line": "Order Details"}
 
 
 def table_dir(table: str) -> str:
@@ -82,7 +89,7 @@ def latest_published(spark: SparkSession, root: str) -> str | None:
 def read_run_table(spark: SparkSession, run: str, table: str, declared: bool = True) -> DataFrame:
     """One table of a run; ``declared=False`` reads the schema the files hold."""
     base = join_path(run, table_dir(table))
-    reader = spark.read.schema(TARGET_SCHEMAS[table]) if declared else spark.read
+    reader = spark.read.schema(TARGET_SCHEMAS[table]) if declared else spark.read.option("mergeSchema", "true")
     return reader.parquet(join_path(base, "existing"), join_path(base, "new"))
 
 
@@ -102,16 +109,24 @@ def read_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_loaded_rows(spark: SparkSession, run: str) -> DataFrame:
-    return spark.read.parquet(join_path(run, LOADED_DIR)).select(
-        "target_table", "source_key", "load", "new_key", "reference_key", "category_key")
+    return spark.read.parquet(join_path(run, LOADED_DIR))
 
 
-def loaded_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Source key, new key, references and load of every source row in the latest published run."""
+def _latest_loaded(spark: SparkSession, root: str) -> DataFrame:
     run = latest_published(spark, root)
     if run is None:
         raise FileNotFoundError(f"no published run under {root}")
-    return read_loaded_rows(spark, run)
+    return read_loaded_rows(spark, run).where(F.col("status") != "dropped")
+
+
+def loaded_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Source key, new key, references and load of every source row in the latest published run."""
+    return _latest_loaded(spark, root).select("target_table", "source_key", "load", "new_key", "reference_key", "category_key")
+
+
+def delivery_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What the latest delivery did to each source row in the target: new, changed, same, or gone from the delivery."""
+    return _latest_loaded(spark, root).select("target_table", "source_key", "new_key", "status")
 
 
 def stored_widths(spark: SparkSession, run: str, table: str) -> dict[str, int]:
@@ -169,14 +184,43 @@ class Publisher:
         self.fingerprint = input_fingerprint(spark, source_dir, existing_dir)
         self.run = join_path(root, "runs", f"{self.fingerprint}-{uuid.uuid4().hex[:8]}")
         self.earlier_run = latest_published(spark, root)
-        self.migration = Migration.from_folders(
-            spark, source_dir, existing_dir, read_loaded_rows(spark, self.earlier_run) if self.earlier_run else None)
+        self._migration: Migration | None = None
+
+    @property
+    def migration(self) -> Migration:
+        if self._migration is None:
+            self._migration = Migration(self.spark, self.latest_source(), read_existing(self.spark, self.existing_dir),
+                                        read_loaded_rows(self.spark, self.earlier_run) if self.earlier_run else None,
+                                        is_distinct=True)
+        return self._migration
+
+    def latest_source(self) -> dict[str, DataFrame]:
+        """Write the distinct delivered rows, and the earlier rows that this delivery lacks, and read both."""
+        tables = {}
+        for name, delivered in read_source(self.spark, self.source_dir).items():
+            path, key = join_path(self.run, SOURCE_DIR, name), SOURCE_KEYS[name]
+            distinct_rows(delivered).write.mode("errorifexists").parquet(join_path(path, "delivered"))
+            rows = self.spark.read.schema(SOURCE_SCHEMAS[name])
+            if self.earlier_run:
+                before = rows.option("recursiveFileLookup", "true").parquet(join_path(self.earlier_run, SOURCE_DIR, name))
+                arrived = rows.parquet(join_path(path, "delivered")).select(key)
+                before.join(arrived, key, "left_anti").write.mode("errorifexists").parquet(join_path(path, "kept"))
+            tables[name] = rows.option("recursiveFileLookup", "true").parquet(path)
+        return tables
+
+    def gone_rows(self) -> DataFrame | None:
+        """(target_table, source_key) of the rows that this delivery lacks."""
+        if not self.earlier_run:
+            return None
+        return union_all([
+            self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(join_path(self.run, SOURCE_DIR, name, "kept")).select(
+                F.lit(target).alias("target_table"), F.col(SOURCE_KEYS[name]).alias("source_key"))
+            for name, target in TARGET_OF.items()])
 
     def already_published(self) -> str | None:
-        for name in published_runs(self.spark, self.root):
-            if name.startswith(self.fingerprint + "-"):
-                return join_path(self.root, "runs", name)
-        return None
+        """The latest published run, if it had the same input."""
+        latest = self.earlier_run or ""
+        return latest if latest.rsplit("/", 1)[-1].startswith(self.fingerprint + "-") else None
 
     def stage_table(self, table: str) -> None:
         """Write one whole table (existing rows and new rows) into the attempt folder."""
@@ -193,11 +237,9 @@ class Publisher:
         done = self.already_published()
         if done is not None:
             return self.spark.read.parquet(join_path(done, REPORT_DIR))
-        from carryover.plans.quality import source_key_conflicts
-
         fail_if_any(source_schema_violations(self.spark, self.source_dir), "source", "source_schemas")
         fail_if_any(existing_schema_violations(self.spark, self.existing_dir), "", "existing_schemas", "table_name")
-        fail_if_any(source_key_conflicts(self.spark, self.source_dir), "", "source_keys", "table_name")
+        fail_if_any(source_conflicts(self.migration.source), "", "source_keys", "table_name")
         if self.earlier_run:
             for table in TABLE_ORDER:
                 target_schema(table, stored_widths(self.spark, self.earlier_run, table))
@@ -205,7 +247,7 @@ class Publisher:
             self.stage_table(table)
         tables = self.written()
         run_checks(self.migration, tables)
-        self.migration.loaded_rows().write.mode("errorifexists").partitionBy("target_table").parquet(
+        self.migration.loaded_rows(self.gone_rows()).write.mode("errorifexists").partitionBy("target_table").parquet(
             join_path(self.run, LOADED_DIR))
         new_rows = {t: self.spark.read.parquet(join_path(self.run, table_dir(t), "new")) for t in TABLE_ORDER}
         report = load_report(self.migration, new_rows)
@@ -218,8 +260,8 @@ def migrate_all(spark: SparkSession, source_dir: str, target_root: str, existing
     """Migrate all seven tables and publish them together under ``target_root``.
 
     Raises ``CheckFailedError`` (naming table and check) or ``KeyConflictError``
-    before anything is published.  Returns the load report.  With a later delivery of
-    the whole source, rows that are already published keep their keys.
+    before anything is published.  Returns the load report.  A later delivery of the source
+    brings the target up to date: published rows keep their keys, also if it lacks them.
     """
     return Publisher(spark, source_dir, existing_dir or source_dir, target_root).publish()
 
@@ -234,33 +276,41 @@ def restart_migration(spark: SparkSession, source_dir: str, target_root: str, ex
     return migrate_all(spark, source_dir, target_root, existing_dir)
 
 
+def source_conflicts(source: dict[str, DataFrame]) -> DataFrame:
+    """Keys of the source tables that are NULL or carried by rows that differ."""
+    return union_all([key_conflicts(rows, SOURCE_KEYS[table]).select(F.lit(table).alias("table_name"), "key_value", "distinct_rows")
+                      for table, rows in source.items()])
+
+
 def dry_run(spark: SparkSession, source_dir: str, existing_dir: str | None = None) -> DataFrame:
-    """Every check of the full migration, without publishing: violations per check."""
-    from carryover.plans.quality import source_key_conflicts
+    """Every check of the full migration, without publishing: violations per check.
 
-    m = Migration.from_folders(spark, source_dir, existing_dir or source_dir)
+    Rows whose source key is NULL or stands for several rows are counted as such and left out of the other checks.
+    """
+    source = read_source(spark, source_dir)
+    conflicts = materialize(source_conflicts(source), "source-conflicts")
     counts = {
         "source_schemas": source_schema_violations(spark, source_dir).count(),
-        "source_keys": source_key_conflicts(spark, source_dir).count(),
-        "not_null_lines": m.line_violations().count(),
+        "source_keys": conflicts.count(),
+        "not_null_lines": Migration(spark, source).line_violations().count(),
     }
-    if counts["source_keys"] == 0:
-        tables = {t: m.existing(t).unionByName(m.new_rows(t) if t != "Order Details"
-                                               else m.new_order_details(check=False)) for t in TABLE_ORDER}
-        counts["string_widths"] = m.width_violations(frames=tables).count()
-        counts["duplicate_keys"] = m.duplicate_keys(tables).count()
-        counts["references"] = reference_violations(tables).count()
-    else:
-        counts.update({"string_widths": None, "duplicate_keys": None, "references": None})
-    rows = [(name, value, value == 0 if value is not None else False) for name, value in counts.items()]
+    if counts["source_keys"]:
+        for table, rows in source.items():
+            unsound = conflicts.where(F.col("table_name") == table).select("key_value")
+            source[table] = rows.where(F.col(SOURCE_KEYS[table]).isNotNull()).join(
+                unsound, F.col(SOURCE_KEYS[table]) == F.col("key_value"), "left_anti")
+    m = Migration(spark, source, read_existing(spark, existing_dir or source_dir))
+    tables = {t: m.existing(t).unionByName(m.new_rows(t) if t != "Order Details"
+                                           else m.new_order_details(check=False)) for t in TABLE_ORDER}
+    counts["string_widths"] = m.width_violations(frames=tables).count()
+    counts["duplicate_keys"] = m.duplicate_keys(tables).count()
+    counts["references"] = reference_violations(tables).count()
+    rows = [(name, value, value == 0) for name, value in counts.items()]
     return spark.createDataFrame(rows, "check_name string, violations bigint, passed boolean")
 
 
 def existing_rows_changes(spark: SparkSession, existing_dir: str, published: dict[str, DataFrame]) -> DataFrame:
     """Existing target rows that are missing from, or differ in, the published tables."""
-    from carryover.sources.parquet import read_existing
-    from carryover.sources.schemas import EXISTING_TABLE_OF
-
     existing = read_existing(spark, existing_dir)
     frames = []
     for table, name in EXISTING_TABLE_OF.items():
@@ -285,4 +335,4 @@ def published_schema_rows(tables: dict[str, DataFrame]) -> list[tuple]:
 
 __all__ = ["CheckFailedError", "Publisher", "migrate_all", "restart_migration",
            "dry_run", "read_published", "read_report", "reference_violations", "existing_rows_changes",
-           "published_schema_rows", "latest_published", "loaded_rows"]
+           "published_schema_rows", "latest_published", "loaded_rows", "delivery_changes"]

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are tuned for.  Adaptive execution re-plans joins
@@ -86,30 +88,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file (a marker or a manifest); fails if it exists."""
+def create_once(spark: SparkSession, path: str) -> bool:
+    """Create an empty file in one atomic step; False if it was there already, whoever made it."""
     fs, jpath = hadoop_fs(spark, path)
-    out = fs.create(jpath, False)
+    fs.mkdirs(jpath.getParent())
+    jvm = spark.sparkContext._jvm
     try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+        if fs.getScheme() == "file":  # Hadoop's local file system looks first and creates afterwards
+            jvm.java.nio.file.Files.createFile(jvm.java.io.File(jpath.toUri().getPath()).toPath(),
+                                               spark.sparkContext._gateway.new_array(jvm.java.nio.file.attribute.FileAttribute, 0))
+        else:
+            fs.create(jpath, False).close()
+    except Py4JJavaError:
+        if fs.exists(jpath):
+            return False
+        raise
+    return True
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty if it does not exist)."""
+    fs, jpath = hadoop_fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile()) if fs.exists(jpath) else []
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, jpath = hadoop_fs(spark, path)
-    stream = fs.open(jpath)
-    try:
-        jvm = spark.sparkContext._jvm
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+def write_once(build: Callable[[], DataFrame], spark: SparkSession, path: str) -> DataFrame:
+    """The table under ``path`` if an earlier run finished it, else that of ``build``, written there."""
+    done = [name for name in list_dirs(spark, path) if path_exists(spark, join_path(path, name, "_SUCCESS"))]
+    name = done[0] if done else uuid.uuid4().hex
+    if not done:
+        build().write.parquet(join_path(path, name))
+    return spark.read.parquet(join_path(path, name))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
@@ -126,5 +135,5 @@ def join_path(*parts: str) -> str:
 
 __all__ = [
     "RECOMMENDED_CONF", "build_session", "checkpoint_dir", "work_path", "materialize",
-    "path_exists", "write_text", "read_text", "list_dirs", "join_path",
+    "path_exists", "create_once", "list_files", "write_once", "list_dirs", "join_path",
 ]

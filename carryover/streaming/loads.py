@@ -16,13 +16,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from carryover.operators.keys import assign_keys, max_key, remap_reference
+from carryover.functions.text import digits_text
+from carryover.operators.checks import distinct_rows
+from carryover.operators.joins import lookup_join
+from carryover.operators.keys import assign_keys, key_map, max_key
 from carryover.plans.migration import STAGED_LINE_TYPES, Migration, target_schema
+from carryover.plans.phased import as_orders
+from carryover.plans.publish import loaded_rows
 from carryover.plans.reports import line_amount, line_drop_reason
 from carryover.operators.reshape import conform
-from carryover.session import hadoop_fs, join_path, list_dirs
-from carryover.sources.parquet import table_path
+from carryover.session import hadoop_fs, join_path, list_dirs, materialize, write_once
+from carryover.sources.parquet import read_table, table_path
 from carryover.sources.schemas import SOURCE_SCHEMAS
 
 # A table of many part files is then read in few batches.
@@ -60,14 +66,13 @@ def _run(query_builder, checkpoint: str, name: str):
 
 
 def _batch_writer(path_of):
-    """foreachBatch body writing each batch to its own folder, replacing a replay."""
+    """foreachBatch body writing each batch to its own folder, replacing a replay.
+
+    The batch is written out first, so that using it several times does not read the stream's state again.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for frame, path in path_of(batch, batch_id):
-                frame.write.mode("overwrite").parquet(join_path(path, f"batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
+        for frame, path in path_of(materialize(batch, "stream-batch"), batch_id):
+            frame.write.mode("overwrite").parquet(join_path(path, f"batch_id={batch_id}"))
     return write
 
 
@@ -78,22 +83,38 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ order lines
-def order_line_stream(m: Migration, lines: DataFrame) -> DataFrame:
+def migrated_keys(m: Migration, table: str, sink_root: str, published: str | None = None) -> DataFrame:
+    """The key map of a migrated table: that of the ``published`` target, or one that is kept beside the stream.
+
+    Without a published target, keys are given at the stream's first start and read again at later ones.
+    """
+    if published:
+        return key_map(loaded_rows(m.spark, published).where(F.col("target_table") == table), "source_key")
+    build = {"Orders": m.order_map, "Products": m.product_map}[table]
+    return write_once(build, m.spark, join_path(sink_root, "_keys", table))
+
+
+def order_line_stream(m: Migration, lines: DataFrame, sink_root: str, published: str | None = None) -> DataFrame:
     """Deduplicated streaming lines with their new OrderID and ProductID (NULL if none)."""
-    om = m.order_map().select(F.col("old_key").alias("_order_old"), F.col("new_key").alias("OrderID"))
-    pm = m.product_map().select(F.col("old_key").alias("_product_old"), F.col("new_key").alias("ProductID"))
+    om = migrated_keys(m, "Orders", sink_root, published).select(
+        F.col("old_key").alias("_order_old"), F.col("new_key").alias("OrderID"))
+    pm = migrated_keys(m, "Products", sink_root, published).select(
+        F.col("old_key").alias("_product_old"), F.col("new_key").alias("ProductID"))
     unique = lines.dropDuplicates(["InvoiceLineId"])
     joined = (unique.join(om, F.col("InvoiceId") == F.col("_order_old"), "left")
               .join(pm, F.col("TrackId") == F.col("_product_old"), "left"))
     return joined.drop("_order_old", "_product_old")
 
 
-def stream_order_details(spark: SparkSession, source_dir: str, sink_root: str, files_per_batch: int = FILES_PER_BATCH
-                         ) -> DataFrame:
-    """Load order lines continuously; returns the order line table after the stream is consumed."""
+def stream_order_details(spark: SparkSession, source_dir: str, sink_root: str, files_per_batch: int = FILES_PER_BATCH,
+                         published: str | None = None) -> DataFrame:
+    """Load order lines continuously; returns the order line table after the stream is consumed.
+
+    Keys are those of the ``published`` target, if one is given.
+    """
     use_disk_state_store(spark)
     m = Migration.from_folders(spark, source_dir)
-    lines = order_line_stream(m, read_stream(spark, source_dir, "music_invoice_line", files_per_batch))
+    lines = order_line_stream(m, read_stream(spark, source_dir, "music_invoice_line", files_per_batch), sink_root, published)
     complete = F.lit(True)
     for c in STAGED_LINE_TYPES:
         complete = complete & F.col(c).isNotNull()
@@ -105,15 +126,15 @@ def stream_order_details(spark: SparkSession, source_dir: str, sink_root: str, f
     return spark.read.schema(target_schema("Order Details")).parquet(table)
 
 
-def stream_line_quarantine(spark: SparkSession, source_dir: str, sink_root: str, files_per_batch: int = FILES_PER_BATCH
-                           ) -> DataFrame:
+def stream_line_quarantine(spark: SparkSession, source_dir: str, sink_root: str, files_per_batch: int = FILES_PER_BATCH,
+                           published: str | None = None) -> DataFrame:
     """Stream lines in, appending loadable ones and setting aside the rest with a reason.
 
     Returns the quarantine side table: (InvoiceLineId, reason).
     """
     use_disk_state_store(spark)
     m = Migration.from_folders(spark, source_dir)
-    lines = order_line_stream(m, read_stream(spark, source_dir, "music_invoice_line", files_per_batch))
+    lines = order_line_stream(m, read_stream(spark, source_dir, "music_invoice_line", files_per_batch), sink_root, published)
     has_null = F.lit(False)
     for c in STAGED_LINE_TYPES:
         has_null = has_null | F.col(c).isNull()
@@ -135,6 +156,91 @@ def stream_line_quarantine(spark: SparkSession, source_dir: str, sink_root: str,
         "InvoiceLineId", "reason")
 
 
+# ------------------------------------------------------- corrections and cancellations
+CHANGE_SCHEMA = T.StructType([*SOURCE_SCHEMAS["music_invoice_line"].fields, T.StructField("version", T.IntegerType()),
+                              T.StructField("cancelled", T.BooleanType())])
+
+
+def stream_line_changes(m: Migration, feed: str, sink_root: str, files_per_batch: int = FILES_PER_BATCH,
+                        published: str | None = None) -> DataFrame:
+    """Apply the line changes that have arrived in the folder ``feed``; returns the order lines as they then are.
+
+    A change holds a whole line, its version and whether it cancels the line.  Changes may come in any order and
+    more than once: the stream's state keeps the highest version of each line, so a lower one that comes later
+    changes nothing.  Each batch writes the lines that it touched, and the highest written version of a line is
+    the one that holds.  Another call goes on where the last one stopped.
+    """
+    use_disk_state_store(m.spark)
+    orders, products = (migrated_keys(m, t, sink_root, published).select(F.col("old_key").alias(f"_{t}"), F.col("new_key").alias(key))
+                        for t, key in (("Orders", "OrderID"), ("Products", "ProductID")))
+    changes = m.spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(feed)
+    held = changes.where("InvoiceLineId is not null and version is not null").groupBy("InvoiceLineId").agg(F.max(F.struct(
+        "version", F.coalesce("cancelled", F.lit(False)).alias("cancelled"), "InvoiceId", "TrackId", "UnitPrice", "Quantity"))
+        .alias("line")).select("InvoiceLineId", "line.*")
+    applied = join_path(sink_root, "line_versions")
+
+    def outputs(batch: DataFrame, batch_id: int):
+        known = lookup_join(batch, "InvoiceId", orders, "_Orders", "left").drop("_Orders")
+        known = lookup_join(known, "TrackId", products, "_Products", "left", m.hot_tracks())
+        return [(known.select("InvoiceLineId", "OrderID", "ProductID", F.col("UnitPrice").cast("decimal(19,4)").alias("UnitPrice"),
+                              "Quantity", "version", "cancelled"), applied)]
+
+    _run(held.writeStream.outputMode("update").foreachBatch(_batch_writer(outputs)),
+         join_path(sink_root, "_checkpoints", "line_changes"), "line_changes")
+    columns = ["OrderID", "ProductID", "UnitPrice", "Quantity", "version"]
+    versions = _read_batches(m.spark, applied, "InvoiceLineId bigint, OrderID bigint, ProductID bigint, UnitPrice decimal(19,4), "
+                                               "Quantity int, version int, cancelled boolean")
+    latest = versions.groupBy("InvoiceLineId").agg(F.max_by(F.struct("cancelled", *columns), "version").alias("line"))
+    return latest.select("InvoiceLineId", "line.*").where(
+        "not cancelled and OrderID is not null and ProductID is not null").select("InvoiceLineId", *columns)
+
+
+# ------------------------------------------------------ lines that come before their invoice
+SPREAD = 4
+
+
+def stream_lines_before_invoices(m: Migration, landing: str, sink_root: str, files_per_batch: int = FILES_PER_BATCH,
+                                 published: str | None = None) -> DataFrame:
+    """Load order lines from the streams of invoices and lines in ``landing``, whichever of the two comes first.
+
+    Both wait in the stream's state without a time limit, so no line is too late.  An invoice waits in ``SPREAD``
+    places and its lines are dealt out among them, so one invoice with very many lines does not fill one task.
+    An order's key is the highest existing key plus a number made from the invoice's id alone, so it is the same
+    for all its lines, whenever they come.  Lines whose track has no product are left out.
+    """
+    use_disk_state_store(m.spark)
+    start = write_once(lambda: m.spark.createDataFrame([(m.highest_existing("Orders"),)], "highest bigint"), m.spark,
+                       join_path(sink_root, "_keys", "highest")).first()["highest"]
+    products = migrated_keys(m, "Products", sink_root, published).select(
+        F.col("old_key").alias("_track"), F.col("new_key").alias("ProductID"))
+    customers = m.distinct("music_customer").select("CustomerId").distinct()
+    invoices = (read_stream(m.spark, landing, "music_invoice", files_per_batch).select("InvoiceId", "CustomerId", "InvoiceDate")
+                .join(customers, "CustomerId").dropDuplicates(["InvoiceId"])
+                .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+    lines = (read_stream(m.spark, landing, "music_invoice_line", files_per_batch).dropDuplicates(["InvoiceLineId"])
+             .withColumn("place", F.pmod("InvoiceLineId", F.lit(SPREAD)).cast("int")))
+    number = F.when(F.col("InvoiceId") >= 0, 2 * F.col("InvoiceId") + 1).otherwise(-2 * F.col("InvoiceId"))
+    loaded = join_path(sink_root, "order_lines")
+
+    def outputs(batch: DataFrame, batch_id: int):
+        sold = lookup_join(batch, "TrackId", products, "_track", "inner", m.hot_tracks())
+        return [(sold.select("InvoiceLineId", "InvoiceId", (number + start).alias("OrderID"), digits_text("CustomerId").alias("CustomerID"),
+                             F.col("InvoiceDate").alias("OrderDate"), "ProductID",
+                             F.col("UnitPrice").cast("decimal(19,4)").alias("UnitPrice"), "Quantity"), loaded)]
+
+    _run(lines.join(invoices, ["InvoiceId", "place"]).writeStream.foreachBatch(_batch_writer(outputs)),
+         join_path(sink_root, "_checkpoints", "order_lines"), "lines_before_invoices")
+    return _read_batches(m.spark, loaded, "InvoiceLineId bigint, InvoiceId bigint, OrderID bigint, CustomerID string, "
+                                          "OrderDate timestamp_ntz, ProductID bigint, UnitPrice decimal(19,4), Quantity int")
+
+
+def waiting_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """The distinct lines in ``landing`` whose invoice has not arrived."""
+    invoices = read_table(spark, landing, "music_invoice", SOURCE_SCHEMAS["music_invoice"]).select("InvoiceId")
+    lines = read_table(spark, landing, "music_invoice_line", SOURCE_SCHEMAS["music_invoice_line"])
+    return distinct_rows(lines.join(invoices, "InvoiceId", "left_anti"))
+
+
 # ---------------------------------------------------------------------- orders
 def stream_orders(spark: SparkSession, source_dir: str, sink_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Turn invoices into orders as they arrive, numbering each micro-batch after the last.
@@ -150,7 +256,6 @@ def stream_orders(spark: SparkSession, source_dir: str, sink_root: str, files_pe
     reps = m.customer_reps()
     kept = invoices.join(reps, "CustomerId", "inner")
     orders_path = join_path(sink_root, "orders")
-    employee_map = m.employee_map()
 
     def outputs(batch: DataFrame, batch_id: int):
         done = [d for d in list_dirs(spark, orders_path) if d.startswith("batch_id=")
@@ -161,13 +266,7 @@ def stream_orders(spark: SparkSession, source_dir: str, sink_root: str, files_pe
             start = max(highest, max_key(earlier, "OrderID"))
         numbered = assign_keys(batch.withColumnRenamed("InvoiceId", "source_invoice_id"), "source_invoice_id",
                                start, "OrderID", f"stream-orders-{batch_id}")
-        credited = remap_reference(numbered, "SupportRepId", employee_map, "EmployeeID")
-        rows = credited.select(
-            "source_invoice_id", "OrderID", F.col("CustomerId").cast("string").alias("CustomerID"), "EmployeeID",
-            F.col("InvoiceDate").alias("OrderDate"), F.col("BillingAddress").alias("ShipAddress"),
-            F.col("BillingCity").alias("ShipCity"), F.col("BillingState").alias("ShipRegion"),
-            F.col("BillingPostalCode").alias("ShipPostalCode"), F.col("BillingCountry").alias("ShipCountry"))
-        return [(rows, orders_path)]
+        return [(as_orders(m, numbered), orders_path)]
 
     _run(kept.writeStream.foreachBatch(_batch_writer(outputs)),
          join_path(sink_root, "_checkpoints", "orders"), "orders")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime
 import decimal
+import math
 import os
 import tempfile
 
@@ -50,9 +51,21 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+class Near(float):
+    """A float that equals another within a small relative tolerance, as sums may be added up in any order."""
+
+    def __eq__(self, other):
+        return math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    __hash__ = None
+
+    def __repr__(self):
+        return f"{float(self):.6g}"
+
+
 def normalize(value):
     if isinstance(value, float):
-        return round(value, 9)
+        return Near(value)
     if isinstance(value, decimal.Decimal):
         return value.normalize()
     if isinstance(value, (list, tuple)):

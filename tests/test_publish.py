@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import decimal
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from carryover.operators.checks import CheckFailedError
-from carryover.plans import jobs, publish, quality
+from carryover.operators.digest import row_differences
+from carryover.plans import concurrent, jobs, publish, quality
+from carryover.plans.discovery import discover_references
 from carryover.plans.migration import Migration
+from carryover.session import create_once
+from carryover.sources.parquet import read_source
+from carryover.sources.schemas import SOURCE_REFERENCES
 from conftest import TABLES, data_dir, read_frame
 
 
@@ -206,3 +213,100 @@ def test_renamed_column_of_an_existing_table_publishes_nothing(spark):
         publish.migrate_all(spark, folder, root)
     assert (failure.value.table, failure.value.check) == ("trade_employees", "existing_schemas")
     assert publish.latest_published(spark, root) is None
+
+
+def test_rows_that_a_delivery_lacks_stay_with_their_keys(spark):
+    # Made-up deliveries: one without every third row, one with a new price and without every fifth row, then all again.
+    folder, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="carryover-target-")
+
+    def without(n, price=None):
+        def change(frame):
+            kept = frame[frame.iloc[:, 0].astype("int64") % n != 0].copy()
+            if price and "UnitPrice" in kept and "TrackId" in kept and "InvoiceId" not in kept:
+                kept["UnitPrice"] = pd.array([price] * len(kept), dtype=frame["UnitPrice"].dtype)
+            return kept
+        return change
+
+    names = [t for t in TABLES if t.startswith("music_")]
+    given: dict = {}
+    for n, price in ((3, None), (5, decimal.Decimal("0.50")), (10 ** 9, None)):
+        publish.migrate_all(spark, copy_tables(folder, {t: without(n, price) for t in names}), root)
+        keys = {(r.target_table, r.source_key): (r.new_key, r.reference_key if r.target_table == "Order Details" else None)
+                for r in publish.loaded_rows(spark, root).collect()}
+        assert given.items() <= keys.items()
+        given = keys
+        status = {(r.target_table, r.source_key): r.status for r in publish.delivery_changes(spark, root).collect()}
+        assert set(status) == set(keys)
+        if n == 5:
+            assert all((s == "gone") == (key % 5 == 0) for (t, key), s in status.items() if t == "Employees")
+            assert {s for (t, key), s in status.items() if t == "Products" and key % 5} == {"changed", "new"}
+    orders = [key for (t, _), (key, _) in given.items() if t == "Orders"]
+    assert len(set(orders)) == len(orders)
+    # Apart from keys, the target is what the last delivery alone gives.
+    clean = Migration.from_folders(spark, folder)
+    tables = publish.read_published(spark, root)
+    for table, columns in {"Products": ["ProductName", "UnitPrice"], "Orders": ["CustomerID", "OrderDate", "ShipCity"],
+                           "Order Details": ["UnitPrice", "Quantity"], "Customers": ["CustomerID", "Phone"]}.items():
+        assert sorted(map(str, tables[table].select(*columns).collect())) == sorted(
+            map(str, clean.whole_table(table).select(*columns).collect()))
+
+
+def test_dry_run_checks_the_rows_with_sound_keys(spark):
+    # Made-up faults: a second version of a genre, and an overlong name of another one.
+    def faults(frame):
+        extra = frame.iloc[[0]].copy()
+        extra["Name"] = "another"
+        frame = pd.concat([frame, extra], ignore_index=True)
+        frame.loc[1, "Name"] = "x" * 121
+        return frame
+
+    folder = copy_tables(data_dir("sf0.001"), {"music_genre": faults})
+    result = {r.check_name: r.violations for r in publish.dry_run(spark, folder).collect()}
+    assert (result["source_keys"], result["string_widths"], result["duplicate_keys"]) == (1, 1, 0)
+
+
+def test_row_differences(spark):
+    rows = [(i, f"k{i % 7}", None if i % 3 else i) for i in range(3000)]
+    original = spark.createDataFrame(rows, "id bigint, name string, value bigint")
+    changed = [(i, n, v) for i, n, v in rows if i != 17] + [(-5, "x", None)]
+    changed[100] = (changed[100][0], None, changed[100][2])
+    copy = spark.createDataFrame(changed[::-1], original.schema)
+    found = {r.id: r.difference for r in row_differences(original, copy, ["id"]).collect()}
+    assert found == {17: "missing", -5: "extra", changed[100][0]: "changed"}
+    assert row_differences(original, original.repartition(5), ["id"]).isEmpty()
+    by_name = row_differences(original.select("name", "value"), copy.select("name", "value"), ["name"])
+    assert "x" in {r.name for r in by_name.where("difference = 'extra'").collect()}
+
+
+def test_references_are_found_from_the_values(spark):
+    source = read_source(spark, data_dir("sf0.001"))
+    found = {(r.child_table, r.child_column, r.parent_table): tuple(r[3:]) for r in discover_references(source).collect()}
+    frames = {name: table.toPandas().drop_duplicates(table.columns[0]) for name, table in source.items()}
+    wanted = {}
+    for child, frame in frames.items():
+        for column in [f.name for f in source[child].schema.fields if f.dataType.simpleString() == "bigint"]:
+            filled = frame[column].dropna()
+            for parent, other in frames.items():
+                keys = set(other.iloc[:, 0].dropna())
+                matched = filled[filled.isin(keys)]
+                if (child, column) != (parent, other.columns[0]) and len(filled) and 100 * len(matched) >= 95 * len(filled):
+                    wanted[child, column, parent] = (len(filled), len(matched), matched.nunique(), len(keys))
+    assert found == wanted
+    assert {(c, r, p) for c, r, p, _ in SOURCE_REFERENCES} <= set(found)
+
+
+def test_concurrent_loads_share_no_key(spark):
+    m, root = Migration.from_folders(spark, data_dir("sf0.001")), tempfile.mkdtemp(prefix="carryover-loads-")
+    m.employee_map(), m.highest_existing("Orders")
+
+    def load(part: int) -> None:
+        if part == 1:
+            concurrent.keyed_orders(m, root, F.col("InvoiceId") % 3 == part, block_keys=100)  # ends before it writes
+        concurrent.append_orders(concurrent.keyed_orders(m, root, F.col("InvoiceId") % 3 == part, block_keys=100), root, str(part))
+
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(load, range(3)))
+    rows = concurrent.appended_orders(m, root).collect()
+    assert sorted(r.source_invoice_id for r in rows) == sorted(r.old_key for r in m.order_map().collect())
+    assert len({r.OrderID for r in rows}) == len(rows) and min(r.OrderID for r in rows) > m.highest_existing("Orders")
+    assert not create_once(spark, f"{root}/_blocks/{0:012}")
