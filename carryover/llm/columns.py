@@ -44,3 +44,8 @@ def maybe_in(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFram
 
     slots = wanted.select(slot(key).alias("_slot")).distinct()
     return rows.join(F.broadcast(slots), slot(key) == F.col("_slot"), how)
+
+
+def drawn(key: Column, share: float) -> Column:
+    """True for about ``share`` of the keys, the same on every run; any share above 0 draws some of enough keys."""
+    return F.xxhash64(key) <= F.lit(int(min(share, 1.0) * 2 ** 64) - 2 ** 63 - 1)

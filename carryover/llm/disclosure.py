@@ -26,7 +26,7 @@ MIN_TERM = 4
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9]){15,}",
+    "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 HINTS = {"email": "@", "phone": "+"}
@@ -134,8 +134,13 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
 
 def sanitised(documents: DataFrame) -> DataFrame:
-    """``documents`` with personal data in ``text`` replaced by its kind in capitals; null stays null."""
-    found = find_personal_data(documents.withColumn("_is_null", F.col("text").isNull()))
+    """``documents`` with personal data in ``text`` replaced by its kind in capitals; null stays null.
+
+    All other columns stay as they are, whatever their names.
+    """
+    others = {f"_other{i}": c for i, c in enumerate(documents.columns) if c != "text"}
+    found = find_personal_data(documents.select("text", F.col("text").isNull().alias("_is_null"),
+                                                *[F.col(f"`{c}`").alias(name) for name, c in others.items()]))
 
     def marks(kind: str) -> Column:
         return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
@@ -143,4 +148,5 @@ def sanitised(documents: DataFrame) -> DataFrame:
 
     spans = F.array_sort(F.concat(*map(marks, (*PATTERNS, TERM))))
     text = F.when(~F.col("_is_null"), replaced(F.col("text"), F.col("_spans"), lambda s: s["kind"]))
-    return found.withColumn("_spans", spans).withColumn("text", text).select(*documents.columns)
+    return found.withColumn("_spans", spans).withColumn("text", text).select(
+        *[F.col("text") if c == "text" else F.col(f"_other{i}").alias(c) for i, c in enumerate(documents.columns)])

@@ -36,7 +36,7 @@ _A_TO_Z = 26
 def runs(text: str) -> np.ndarray:
     """The number of every three-letter run of a text; words are parted by one blank."""
     line = _NO_LETTER.sub(" ", text.lower()).strip()
-    if not line:
+    if not any(map(str.isalpha, line)):  # signs such as a half or a circled one are no letters
         return np.empty(0, np.int32)
     codes = np.frombuffer(f" {line} ".encode("utf-32-le"), np.uint32).astype(np.int32)
     slots = np.where(codes == 32, 0, np.where((codes >= 97) & (codes <= 122), codes - 96,

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carryover.llm.columns import drawn
+
 
 MAX_TRAINING_PAGES = 2_000
 MAX_TRAINING_CHARS = 200_000
@@ -160,8 +162,8 @@ def train(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> dict[str, fl
     """Learn weights from about ``max_pages`` marked pages of at most ``MAX_TRAINING_CHARS``, drawn by a hash."""
     marked = pages.where(F.length("html") <= MAX_TRAINING_CHARS).where(F.col("html").rlike("(?i)<(article|main)\\b"))
     total = marked.count()
-    drawn = F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(min(1.0, max_pages / max(1, total)) * 1_000_000)
-    return learn([r.html for r in marked.where(drawn).select("html").orderBy("html").limit(2 * max_pages).collect()])
+    sample = marked.where(drawn(F.col("html"), max_pages / max(1, total))).select("html")
+    return learn([r.html for r in sample.orderBy("html").limit(2 * max_pages).collect()])
 
 
 def main_text(page: Column, weights: dict[str, float]) -> Column:

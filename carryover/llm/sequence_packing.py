@@ -18,7 +18,9 @@ import os
 import re
 from array import array
 from collections import deque
-from functools import lru_cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,8 @@ WORD_CUT = 6.0
 WORD_CUT_EVERY = 64
 BLOCK_TOKENS = 1 << 20
 BATCH_ROWS = 20_000
-KNOWN_WORDS = 1_200_000
+KNOWN_WORDS = 600_000
+IDLE_SECONDS = 2.0
 
 SCHEMA = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, "
           "offset bigint")
@@ -74,22 +77,29 @@ class _Words(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self.parts = _Parts(tokenizer)
+        self.before: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(_PUNCTUATION)
-        if letters.isalpha() and (letters.isascii() or max(letters) < _PLAIN_LETTERS_END):
-            found = self.parts[letters.lower()]
-            if len(letters) < len(word):
-                found += self.parts[word[len(letters):]]
-        else:
-            found = array("I", self.parts.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        found = self.before.get(word)
+        if found is None:
+            found = self.look_up(word)
         self[word] = found
         return found
 
+    def look_up(self, word: str) -> bytes:
+        letters = word.rstrip(_PUNCTUATION)
+        plain = letters.lower()
+        # Some letters turn into a letter and a mark in lower case; such words go to the tokenizer whole.
+        if not (letters.isalpha() and plain.isalpha() and (letters.isascii() or max(letters) < _PLAIN_LETTERS_END)):
+            return array("I", self.parts.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return self.parts[plain] + (self.parts[word[len(letters):]] if len(letters) < len(word) else b"")
+
     def trim(self, most: int) -> None:
-        for memory in (self, self.parts):
-            if len(memory) > most:
-                memory.clear()
+        """Forget the words that have not come up since the last time."""
+        if len(self) > most:
+            self.before = dict(self)
+            self.clear()
+            self.parts.clear()
 
 
 class WordEncoder:
@@ -122,10 +132,43 @@ class WordEncoder:
         return np.frombuffer(b"".join(map(self.words.__getitem__, text.split())), np.uint32)
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(path: str) -> WordEncoder:
-    """One encoder per Python worker, so that later tasks know the words of earlier ones."""
-    return WordEncoder(path)
+class _SharedEncoder:
+    """One encoder per Python worker, so that later tasks know the words of earlier ones.
+
+    Workers live on and serve other jobs, so it is dropped once no task has used it for a while.
+    """
+
+    def __init__(self):
+        self.path, self.encoder, self.timer = None, None, None
+
+    def take(self, path: str) -> WordEncoder:
+        if self.timer:
+            self.timer.cancel()
+        encoder = self.encoder
+        if encoder is None or path != self.path:
+            encoder = WordEncoder(path)
+            self.path, self.encoder = path, encoder
+        return encoder
+
+    def release(self) -> None:
+        self.timer = Timer(IDLE_SECONDS, self.drop)
+        self.timer.daemon = True
+        self.timer.start()
+
+    def drop(self) -> None:
+        self.encoder = None
+
+
+_shared = _SharedEncoder()
+
+
+@contextmanager
+def shared_encoder(path: str) -> Iterator[WordEncoder]:
+    """The worker's encoder, for the time of one task."""
+    try:
+        yield _shared.take(path)
+    finally:
+        _shared.release()
 
 
 def possible_cuts(document_ends: np.ndarray, sentence_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -240,13 +283,14 @@ def pack_sequences(documents: DataFrame, tokenizer_file: str, window: int = WIND
     executor can read it.  Sequence numbers are unique and rise with the partition.
     """
     def pack(batches):
-        packer = _Packer(shared_encoder(tokenizer_file), window, TaskContext.get().partitionId() << 33)
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                packer.add(doc_id, packer.encoder.encode(text.as_py() or ""))
-                if packer.n_tokens >= BLOCK_TOKENS and (table := packer.pack(is_last=False)):
-                    yield from table.to_batches(BATCH_ROWS)
-        if table := packer.pack(is_last=True):
-            yield from table.to_batches(BATCH_ROWS)
+        with shared_encoder(tokenizer_file) as encoder:
+            packer = _Packer(encoder, window, TaskContext.get().partitionId() << 33)
+            for batch in batches:
+                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                    packer.add(doc_id, packer.encoder.encode(text.as_py() or ""))
+                    if packer.n_tokens >= BLOCK_TOKENS and (table := packer.pack(is_last=False)):
+                        yield from table.to_batches(BATCH_ROWS)
+            if table := packer.pack(is_last=True):
+                yield from table.to_batches(BATCH_ROWS)
 
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(pack, SCHEMA)

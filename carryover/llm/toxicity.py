@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.llm.columns import folded_words, held_out, utf8
+from carryover.llm.columns import drawn, folded_words, held_out, utf8
 from carryover.llm.linear import fit_logistic, ngram_buckets, sigmoid
 
 SIZES = (3, 5, 7)
@@ -87,9 +87,9 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_
     usable = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     usable = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = max_rows / max(usable.count(), max_rows)
-    drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = usable.where(drawn(F.col("doc_id"), share))
     rows = (documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-            .join(F.broadcast(drawn), "doc_id").orderBy("doc_id", "text").collect())
+            .join(F.broadcast(sample), "doc_id").orderBy("doc_id", "text").collect())
     return fit([bytes(r.text or b"") for r in rows], np.array([r.toxic for r in rows], dtype=np.int64))
 
 

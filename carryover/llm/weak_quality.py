@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.llm.columns import utf8
+from carryover.llm.columns import drawn, utf8
 from carryover.llm.linear import fit_logistic, ngram_buckets, sigmoid
 
 BITS = 14
@@ -134,9 +134,7 @@ def train(documents: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> tuple[np.n
     if not len(codes):
         return np.zeros((1 << BITS) + _BINS * len(LIMITS)), 0.0
     good = dict(zip(codes.tolist(), posteriors(codes, counts)))
-    share = min(1.0, max_rows / counts.sum())
-    drawn = F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = [bytes(r.text) for r in documents.where(drawn & text.isNotNull())
+    sample = [bytes(r.text) for r in documents.where(drawn(text, max_rows / counts.sum()) & text.isNotNull())
               .select(text.cast("binary").alias("text")).orderBy("text").limit(2 * max_rows).collect()]
     target = np.array([good[votes(t)] for t in sample])
     return fit_logistic([features(t) for t in sample], target, (1 << BITS) + _BINS * len(LIMITS), n_steps=200)

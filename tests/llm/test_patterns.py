@@ -106,3 +106,10 @@ def test_ledger_scans_each_blob_once_per_rule_version(spark, tmp_path):
 def test_empty_tables(spark, tmp_path):
     folder = written(spark, tmp_path, documents=documents(spark, []))
     assert queries.personal_data(spark, folder).count() == 0 and queries.secrets(spark, folder).count() == 0
+
+
+def test_a_very_long_run_of_digits_and_columns_of_any_name(spark):
+    # Made-up digits and an address that belong to nobody.
+    rows = spark.createDataFrame([(1, "1 " * 100_000 + "jo@example.com", "own", [2])], "doc_id int, text string, email string, pattern array<int>")
+    kept = disclosure.sanitised(rows).first()
+    assert kept.text.endswith("[EMAIL]") and (kept.email, kept.pattern) == ("own", [2])

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from carryover.llm import benchmark_overlap, line_quality, page_text, queries, sequence_packing
+from carryover.llm import benchmark_overlap, language_profiles, line_quality, page_text, queries, sequence_packing
+from carryover.llm.columns import drawn
 from .corpus_rows import ODD_TEXTS, documents, folder_of, texts_of, written
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -200,3 +201,21 @@ def test_scorers_on_odd_rows_and_empty_tables(spark, tmp_path):
         if name == "full":
             unknown = {r.doc_id for r in queries.languages(spark, folder).collect() if r.lang_pred == "und"}
             assert unknown == {i for i, t in enumerate(ODD_TEXTS) if not any(c.isalpha() for c in t or "")}
+
+
+def test_letters_that_change_in_lower_case_get_the_tokenizers_ids():
+    encoder = sequence_packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER))
+    for text in ("TARİHİ. İstanbul, İ!", "½ ② ÉTÉ."):
+        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_signs_are_no_letters():
+    assert len(language_profiles.runs("½ ² ①")) == 0 and len(language_profiles.runs("½ a")) > 0
+
+
+def test_a_sample_of_very_many_rows_is_not_empty(spark):
+    keys = spark.range(1 << 20)
+    for share in (1.0, 0.01, 40 / (1 << 20)):
+        assert abs(keys.where(drawn(F.col("id"), share)).count() - share * (1 << 20)) <= 6 * (share * (1 << 20)) ** 0.5 * (share < 1)
+    # Of a hundred billion texts, too: the limit lies above the smallest hash by the wanted share.
+    assert str(int(8_000 / 10 ** 11 * 2 ** 64) - 2 ** 63 - 1) in str(drawn(F.col("id"), 8_000 / 10 ** 11))
