@@ -33,9 +33,10 @@ END_OF_DOCUMENT = 1
 SENTENCE_CUT = 1.0
 WORD_CUT = 6.0
 WORD_CUT_EVERY = 64
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 18
 BATCH_ROWS = 20_000
 KNOWN_WORDS = 600_000
+SEEN_SLOTS = 1 << 22
 IDLE_SECONDS = 2.0
 
 SCHEMA = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, "
@@ -72,17 +73,25 @@ class _Parts(dict):
 
 
 class _Words(dict):
-    """Token ids (as bytes) of words, put together from their letters and their punctuation."""
+    """Token ids (as bytes) of words, put together from their letters and their punctuation.
+
+    Most different words come up only once, so a word is remembered when it comes up again.
+    """
 
     def __init__(self, tokenizer):
         super().__init__()
         self.parts = _Parts(tokenizer)
         self.before: dict[str, bytes] = {}
+        self.seen = bytearray(SEEN_SLOTS)
 
     def __missing__(self, word: str) -> bytes:
         found = self.before.get(word)
         if found is None:
             found = self.look_up(word)
+            slot = hash(word) & (SEEN_SLOTS - 1)
+            if not self.seen[slot]:
+                self.seen[slot] = 1
+                return found
         self[word] = found
         return found
 
@@ -99,6 +108,8 @@ class _Words(dict):
         if len(self) > most:
             self.before = dict(self)
             self.clear()
+            self.seen = bytearray(SEEN_SLOTS)
+        if len(self.parts) > most:
             self.parts.clear()
 
 
