@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from carryover.llm import near_duplicates, queries
 
@@ -74,6 +75,16 @@ def test_large_groups_of_copies(spark, tmp_path):
     compare(spark, written(spark, tmp_path, documents=documents(spark, texts)), dict(enumerate(texts)))
 
 
+@pytest.mark.parametrize("size", [2, 12])
+def test_groups_within_a_large_family(spark, tmp_path, size):
+    # Made-up words: all documents agree by 0.739, and those of one group by 0.765.
+    def passage(name, n):
+        return [f"{name}x{i}" for i in range(n)]
+
+    texts = [" ".join(passage("all", 514) + passage(f"g{i // size}", 10) + passage(f"d{i}", 80)) for i in range(240)]
+    compare(spark, written(spark, tmp_path, documents=documents(spark, texts)), dict(enumerate(texts)))
+
+
 def test_repeated_ids_nulls_and_empty_table(spark):
     rows = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "x y z"), (None, None), (2, "A b C")],
                                  "doc_id bigint, text string")
