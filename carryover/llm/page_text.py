@@ -3,8 +3,9 @@
 A page is read as a sequence of words and tags.  Each kind of token has a weight: how
 much more often it stands inside than outside the main content of pages that mark
 theirs with a single <article> or <main>.  Tags never weigh more than zero, so they
-only cost.  One linear scan finds the run with the highest sum, and the running text
-in it, block by block, is the page's main text.
+only cost.  One linear scan finds the run with the highest sum.  It is then widened to the
+edges of the element that holds it, since a list or a short paragraph at either end may
+cost more than it scores.  The running text in it, block by block, is the page's main text.
 
 Words inside menus, footers, adverts, forms and the like are told by the element that
 holds them.  The scan passes over such elements: they are never part of the result, and
@@ -52,6 +53,9 @@ _LAYOUT_NAME = re.compile(
     r"(?<![\w-])(?:(?:has|with|without|no)[-_][\w-]+|[\w-]+[-_](?:open|closed|enabled|layout)|"
     r"content[-_]side-?bar[\w-]*|side-?bar[-_]content[\w-]*)(?![\w-])", re.IGNORECASE)
 _MAIN = frozenset(("article", "main"))
+# Elements that part a page into regions, and parts of a paragraph that may hold an advert or the like.
+_REGIONS = frozenset("article main section div td".split())
+_INLINE = frozenset("span a ins".split())
 # Tags of the page's head; they neither hold nor divide text.
 _METADATA = frozenset("head meta link base".split())
 
@@ -66,32 +70,46 @@ def _named_aside(attributes: str) -> bool:
 
 
 def tokens(page: str):
-    """Yield (kind, n, text, is_break, in_aside): runs of words with their count, and tags with an empty text.
+    """Yield (kind, n, text, is_break, in_aside, depth): runs of words with their count, and tags with an empty text.
+
+    The depth is the number of open regions.
 
     An <article> or <main> holds main text whatever the elements around it are called,
     but for an <article> within another or one that is named as a comment or the like.
     """
     stack: list[tuple[str, bool]] = []
     in_aside = False
-    in_main = in_article = 0
+    in_main = in_article = depth = 0
     at = 0
     for match in _TOKEN.finditer(page):
         if match.start() > at:
-            yield _words(page[at:match.start()], in_aside)
+            yield _words(page[at:match.start()], in_aside, depth)
         at = match.end()
         name = (match["name"] or "").lower()
         if not name or name in _METADATA:
             continue
-        yield f"{match['close']}{name}", 1, "", name in BLOCKS, in_aside
+        if name in BLOCKS and not match["close"]:  # ends an open paragraph
+            inner = len(stack)
+            while inner and stack[inner - 1][0] in _INLINE:
+                inner -= 1
+            if inner and stack[inner - 1][0] == "p":
+                in_aside = stack[inner - 1][1]
+                del stack[inner - 1:]
+        yield f"{match['close']}{name}", 1, "", name in BLOCKS, in_aside, depth
         if match["close"]:
             if any(name == opened for opened, _ in stack):
                 while stack:
                     opened, in_aside = stack.pop()
                     in_main -= opened in _MAIN
                     in_article -= opened == "article"
+                    depth -= opened in _REGIONS
                     if opened == name:
                         break
-        elif name in BLOCKS | ASIDES and name not in VOID and name != "p":
+        elif name == "p" or name in _INLINE:
+            if in_aside or _named_aside(match["rest"]):
+                stack.append((name, in_aside))
+                in_aside = True
+        elif name in BLOCKS | ASIDES and name not in VOID:
             if name == "li" and stack and stack[-1][0] == "li":
                 in_aside = stack.pop()[1]
             stack.append((name, in_aside))
@@ -102,12 +120,55 @@ def tokens(page: str):
                 in_aside = True
             in_main += name in _MAIN
             in_article += name == "article"
+            depth += name in _REGIONS
     if at < len(page):
-        yield _words(page[at:], in_aside)
+        yield _words(page[at:], in_aside, depth)
+
+
+def _words(text: str, in_aside: bool, depth: int) -> tuple[str, int, str, bool, bool, int]:
+    return ASIDE_WORD if in_aside else WORD, len(text.split()), text, False, in_aside, depth
+
+
+def _link_lists(found: list[tuple]) -> set[int]:
+    """Positions of the words in blocks that consist of links, as in a menu without a name."""
+    inside: set[int] = set()
+    block: list[int] = []
+    in_link, all_links = False, True
+    for i, (kind, n, _, is_break, *_) in enumerate(found):
+        if is_break:
+            if all_links:
+                inside.update(block)
+            block, all_links = [], True
+        elif kind in ("a", "/a"):
+            in_link = kind == "a"
+        elif kind == WORD and n:
+            block.append(i)
+            all_links = all_links and in_link
+    return inside | set(block if all_links else ())
+
+
+def _widened(found: list[tuple], start: int, end: int) -> tuple[int, int]:
+    """The run from ``start`` to ``end``, widened to the edges of the region that holds it.
+
+    Outside <article> and <main> it ends before a block of links.  In a page without
+    regions it also ends before the next one.
+    """
+    outer = min(t[5] for t in found[start:end])
 
+    def grown(stops: set[int]) -> tuple[int, int]:
+        def goes_on(i: int) -> bool:
+            _, _, _, _, in_aside, depth = found[i]
+            return i not in stops and (in_aside or (depth >= outer if outer else depth == 0))
 
-def _words(text: str, in_aside: bool) -> tuple[str, int, str, bool, bool]:
-    return ASIDE_WORD if in_aside else WORD, len(text.split()), text, False, in_aside
+        low, high = start, end
+        while low > 0 and goes_on(low - 1):
+            low -= 1
+        while high < len(found) and goes_on(high):
+            high += 1
+        return low, high
+
+    low, high = grown(set())
+    return (low, high) if low and found[low - 1][0] in _MAIN else grown(_link_lists(found))
 
 
 def learn(pages: list[str]) -> dict[str, float]:
@@ -131,12 +192,11 @@ def learn(pages: list[str]) -> dict[str, float]:
     return weights
 
 
-def extract(page: str, weights: dict[str, float]) -> str:
-    """The blocks of running text in the best-scoring run, joined by empty lines."""
-    found = list(tokens(page))
+def best_run(found: list[tuple], weights: dict[str, float]) -> tuple[int, int]:
+    """Start and end of the run of tokens with the highest sum of weights; empty if none is above zero."""
     best = total = 0.0
     first = start = end = 0
-    for i, (kind, n, _, _, in_aside) in enumerate(found):
+    for i, (kind, n, _, _, in_aside, _) in enumerate(found):
         if in_aside:
             continue
         default = DEFAULT_WORD if kind == WORD else DEFAULT_TAG
@@ -145,8 +205,17 @@ def extract(page: str, weights: dict[str, float]) -> str:
         total += n * weights.get(kind, default)
         if total > best:
             best, start, end = total, first, i + 1
+    return start, end
+
+
+def extract(page: str, weights: dict[str, float]) -> str:
+    """The blocks of running text in and around the best-scoring run, joined by empty lines."""
+    found = list(tokens(page))
+    start, end = best_run(found, weights)
+    if start < end:
+        start, end = _widened(found, start, end)
     blocks, current = [], []
-    for kind, _, text, is_break, _ in found[start:end]:
+    for kind, _, text, is_break, *_ in found[start:end]:
         if is_break:
             blocks.append("".join(current))
             current = []

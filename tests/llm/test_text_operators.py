@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -151,6 +152,41 @@ def test_long_advert_does_not_part_the_text(element):
     assert page_text.extract(page, {}) == "One two three four.\n\nFive six seven eight."
 
 
+MENU = "<ul><li><a href='/'>Home</a></li><li><a href='/news'>News</a></li></ul>"
+
+
+@pytest.mark.parametrize("weights", [{}, {"word": 0.4, "ul": -6.0, "/ul": -6.0, "li": -6.0, "/li": -6.0, "a": -6.0, "/a": -6.0}])
+@pytest.mark.parametrize("page", [
+    "<nav>Home</nav><article>{}</article><footer>Us</footer>",
+    "<body><div><div>" + MENU + "</div><div class='text'>{}</div></div></body>",
+    "<body>" + MENU + "{}" + MENU + "</body>",
+])
+def test_lists_and_short_paragraphs_at_the_edges_stay(page, weights):
+    text = ("<ul><li>Flour</li><li>Sugar</li></ul><p>Stir them in a large bowl until all is smooth.</p>"
+            "<ul><li>Salt</li></ul><p>Enjoy!</p>")
+    assert page_text.extract(page.format(text), weights) == (
+        "Flour\n\nSugar\n\nStir them in a large bowl until all is smooth.\n\nSalt\n\nEnjoy!")
+
+
+@pytest.mark.parametrize("advert", [
+    "<p class='ad'>Buy <b>now</b>", "<p class=ad>Buy <span>this</span> now</p>", "<span class='ad'>Buy <span>this</span> now</span>"])
+def test_adverts_in_paragraphs_are_left_out(advert):
+    page = f"<article><p>One two three four.</p>{advert}<p>Five six seven eight.</p></article>"
+    assert page_text.extract(page, {}) == "One two three four.\n\nFive six seven eight."
+
+
+def test_the_scan_finds_the_best_of_all_runs():
+    rng = random.Random(3)
+    weights = {"word": 1.0, "i": -2.0, "b": -5.0}
+    for _ in range(200):
+        parts = [rng.choice(["<i>", "<b>", "a ", "b c "]) for _ in range(rng.randrange(1, 12))]
+        found = list(page_text.tokens("".join(parts)))
+        sums = {(i, j): sum(t[1] * weights[t[0]] for t in found[i:j])
+                for i in range(len(found)) for j in range(i + 1, len(found) + 1)}
+        start, end = page_text.best_run(found, weights)
+        assert sums.get((start, end), 0) == max(0, *sums.values())
+
+
 def test_page_query_on_odd_rows(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", None), (None, None, "<p>A b c</p>"), (1, "u", "")],
                                   "page_id bigint, url string, html string")
