@@ -17,6 +17,7 @@ from carryover.operators.joins import lookup_join
 from carryover.operators.profile import (
     approx_distinct, quantile_cuts, reference_profile, share_of_values, top_values,
 )
+from carryover.operators.ranges import range_counts, read_in_ranges, rows_at
 from carryover.operators.reshape import page_rows
 from carryover.operators.scan import exclusive_running
 from carryover.plans.migration import STAGED_LINE_TYPES, Migration
@@ -216,12 +217,12 @@ def late_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ line reads
 def read_invoice_lines_parallel(spark: SparkSession, folder: str) -> DataFrame:
-    """Every invoice line exactly as stored, repeats included, dealt out in ranges of its key.
+    """Every invoice line exactly as stored, repeats included, read in ranges of its key.
 
-    Each partition holds one range of InvoiceLineId.  For a database source the same
-    job reads each range with its own query (see ``carryover.sources.jdbc``).
+    Files that lie in key order are read without a shuffle.  For a database source the
+    same job reads each range with its own query (see ``carryover.sources.jdbc``).
     """
-    return _lines(spark, folder).repartitionByRange("InvoiceLineId")
+    return read_in_ranges(_lines(spark, folder), "InvoiceLineId")
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,6 +235,20 @@ def page_invoice_lines(spark: SparkSession, folder: str, size: int = 800, pages:
     return page_rows(_lines(spark, folder), ["InvoiceLineId", "InvoiceId", "TrackId", "UnitPrice", "Quantity"], size, pages)
 
 
+def last_invoice_line_pages(spark: SparkSession, folder: str, size: int = 800, pages: int = 3) -> DataFrame:
+    """The last three pages of 800 invoice lines in InvoiceLineId order; the last one may be short.
+
+    A count per key range tells where these pages lie, so no other rows are sorted.
+    """
+    lines = _lines(spark, folder)
+    index = materialize(range_counts(lines, "InvoiceLineId"), "line-ranges")
+    total = index.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    first = max(0, -(-total // size) - pages) * size
+    rows = rows_at(lines, lines.columns, index, first, size * pages)
+    return rows.select(F.floor(F.col("position") / size).alias("page"),
+                       (F.col("position") % size + 1).cast("int").alias("row_in_page"), *lines.columns)
+
+
 # ------------------------------------------------------- checks of the target
 def check_not_null_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct invoice lines with a NULL in a staged column, naming those columns."""

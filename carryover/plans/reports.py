@@ -153,24 +153,23 @@ def control_totals(m: Migration) -> DataFrame:
     details = m.new_order_details(check=False)
     rows_of = F.count(F.lit(1))
     measures = [
-        ("Employees", "rows", m.distinct("music_employee"), m.new_employees(), rows_of),
-        ("Customers", "rows", m.distinct("music_customer"), m.new_customers(), rows_of),
-        ("Orders", "rows", kept_invoices, m.new_orders(), rows_of),
-        ("Categories", "rows", m.distinct("music_genre"), m.new_categories(), rows_of),
-        ("Suppliers", "rows", m.distinct("music_artist"), m.new_suppliers(), rows_of),
-        ("Products", "rows", kept_tracks, m.new_products(), rows_of),
-        ("Products", "unit_price", kept_tracks, m.new_products(), F.sum("UnitPrice")),
-        ("Order Details", "rows", kept_lines, details, rows_of),
-        ("Order Details", "quantity", kept_lines, details, F.sum("Quantity")),
-        ("Order Details", "amount", kept_lines, details, F.sum(line_amount())),
+        ("Employees", m.distinct("music_employee"), m.new_employees(), {"rows": rows_of}),
+        ("Customers", m.distinct("music_customer"), m.new_customers(), {"rows": rows_of}),
+        ("Orders", kept_invoices, m.new_orders(), {"rows": rows_of}),
+        ("Categories", m.distinct("music_genre"), m.new_categories(), {"rows": rows_of}),
+        ("Suppliers", m.distinct("music_artist"), m.new_suppliers(), {"rows": rows_of}),
+        ("Products", kept_tracks, m.new_products(), {"rows": rows_of, "unit_price": F.sum("UnitPrice")}),
+        ("Order Details", kept_lines, details,
+         {"rows": rows_of, "quantity": F.sum("Quantity"), "amount": F.sum(line_amount())}),
     ]
     rows = []
-    for table, measure, source, target, value in measures:
-        v = F.coalesce(value.cast(AMOUNT), F.lit(0).cast(AMOUNT))
+    for table, source, target, values in measures:
+        totals = [F.coalesce(value.cast(AMOUNT), F.lit(0).cast(AMOUNT)).alias(measure) for measure, value in values.items()]
+        each = F.explode(F.array(*[F.struct(F.lit(measure).alias("measure"), F.col(measure).alias("value"))
+                                   for measure in values]))
         for side, df in (("source_value", source), ("target_value", target)):
-            rows.append(df.agg(v.alias("value")).select(
-                F.lit(table).alias("target_table"), F.lit(measure).alias("measure"),
-                F.lit(side).alias("metric"), "value"))
+            rows.append(df.agg(*totals).select(each.alias("total")).select(
+                F.lit(table).alias("target_table"), "total.measure", F.lit(side).alias("metric"), "total.value"))
     wide = _pivot(union_all(rows), ["target_table", "measure"], ["source_value", "target_value"], AMOUNT)
     return wide.select("target_table", "measure", "source_value", "target_value",
                        (F.col("source_value") == F.col("target_value")).alias("equal"))

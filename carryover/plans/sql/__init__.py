@@ -32,6 +32,7 @@ QUERY_SQL = {
     "stage_invoice_lines": "staged_lines",
     "read_invoice_lines_parallel": "all_invoice_lines",
     "page_invoice_lines": "first_line_pages",
+    "last_invoice_line_pages": "final_line_pages",
     "dropped_rows": "rows_not_loaded",
     "unresolved_references": "references_set_null",
     "order_subtotals": "order_line_subtotals",
