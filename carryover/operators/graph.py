@@ -115,6 +115,24 @@ def forest_walk(edges: DataFrame, cut: DataFrame, label: str = "forest") -> Data
     return state.select("id", "end", "depth", F.col("desc").alias("descendants"))
 
 
+def ancestors(edges: DataFrame, start: DataFrame, label: str = "ancestors") -> DataFrame:
+    """The nodes ``id`` of ``start`` and every node above them in ``edges`` (id, parent), each once.
+
+    Pointers double in each round, and those past the top are left out, so a hierarchy of depth d takes
+    about log2(d) rounds.  Nodes of a loop are all found as soon as one of them is.
+    """
+    reached = materialize(start.select("id").where(F.col("id").isNotNull()).distinct(), f"{label}-start")
+    up = materialize(edges.where(F.col("parent").isNotNull()).select("id", F.col("parent").alias("above")), f"{label}-up")
+    while True:
+        found = materialize(reached.join(up, "id").select(F.col("above").alias("id")).distinct()
+                            .join(reached, "id", "left_anti"), f"{label}-found")
+        if found.isEmpty():
+            return reached
+        reached = reached.union(found)
+        higher = up.select(F.col("id").alias("above"), F.col("above").alias("_higher"))
+        up = materialize(up.join(higher, "above").select("id", F.col("_higher").alias("above")), f"{label}-up")
+
+
 def connected_components(links: DataFrame, label: str = "components") -> DataFrame:
     """(node, component) for every node of the undirected ``links`` (a, b); a component is named by its smallest node.
 

@@ -48,6 +48,7 @@ from carryover.sources.schemas import (
 REPORT_DIR = "_report"
 LOADED_DIR = "_loaded"
 SOURCE_DIR = "_source"
+UNDONE = "undone-"  # the names of runs that took a migration back begin so
 TARGET_OF = {"music_employee": "Employees", "music_customer": "Customers", "music_invoice": "Orders", "music_genre": "Categories",
              "music_artist": "Suppliers", "music_track": "Products", "music_invoice_line": "Order Details"}
 
@@ -86,6 +87,11 @@ def latest_published(spark: SparkSession, root: str) -> str | None:
     return join_path(root, "runs", max(stamped)[1])
 
 
+def is_undone(run: str | None) -> bool:
+    """Whether a run took a migration back instead of bringing rows in."""
+    return run is not None and run.rsplit("/", 1)[-1].startswith(UNDONE)
+
+
 def read_run_table(spark: SparkSession, run: str, table: str, declared: bool = True) -> DataFrame:
     """One table of a run; ``declared=False`` reads the schema the files hold."""
     base = join_path(run, table_dir(table))
@@ -234,6 +240,8 @@ class Publisher:
 
     def publish(self) -> DataFrame:
         """Run the whole migration; return the load report of the published run."""
+        if is_undone(self.earlier_run):
+            raise ValueError(f"the migration under {self.root} was taken back; publish another one under a root of its own")
         done = self.already_published()
         if done is not None:
             return self.spark.read.parquet(join_path(done, REPORT_DIR))

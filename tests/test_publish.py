@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from carryover.operators.checks import CheckFailedError
 from carryover.operators.digest import row_differences
-from carryover.plans import concurrent, jobs, publish, quality
+from carryover.operators.graph import ancestors
+from carryover.plans import concurrent, jobs, publish, quality, undo
 from carryover.plans.discovery import discover_references
 from carryover.plans.migration import Migration
 from carryover.session import create_once
@@ -310,3 +311,72 @@ def test_concurrent_loads_share_no_key(spark):
     assert sorted(r.source_invoice_id for r in rows) == sorted(r.old_key for r in m.order_map().collect())
     assert len({r.OrderID for r in rows}) == len(rows) and min(r.OrderID for r in rows) > m.highest_existing("Orders")
     assert not create_once(spark, f"{root}/_blocks/{0:012}")
+
+
+def test_ancestors(spark):
+    # A chain of 40 nodes, a loop of three with a node below it, and references to nodes that do not exist.
+    parents = {i: i + 1 for i in range(40)} | {40: None, 50: 51, 51: 52, 52: 50, 53: 50, 60: 999, 61: 60}
+    edges = spark.createDataFrame(list(parents.items()), "id bigint, parent bigint")
+    for start in ([0], [37, 5], [53], [61, 40], [None], []):
+        want, todo = set(), [s for s in start if s is not None]
+        while todo:
+            node = todo.pop()
+            if node not in want:
+                want.add(node)
+                todo += [parents[node]] if parents.get(node) is not None else []
+        found = ancestors(edges, spark.createDataFrame([(s,) for s in start], "id bigint")).collect()
+        assert sorted(r.id for r in found) == sorted(want)
+
+
+def test_undo_keeps_what_later_orders_need(spark, monkeypatch):
+    folder, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="carryover-target-")
+    publish.migrate_all(spark, folder, root)
+    before = publish.read_published(spark, root)
+    brought = {(r.target_table, r.new_key) for r in publish.loaded_rows(spark, root).collect()}
+    orders = sorted(k for t, k in brought if t == "Orders")[::40]
+    current = dict(before)
+    for table in ("Orders", "Order Details"):  # made-up later orders: some migrated ones once more
+        again = before[table].where(F.col("OrderID").isin(orders)).withColumn("OrderID", -F.col("OrderID"))
+        current[table] = before[table].unionByName(again)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(undo, "fail_if_any", stop)
+        with pytest.raises(RuntimeError):
+            undo.undo_migration(spark, root, current)
+    assert publish.read_published(spark, root)["Orders"].count() == before["Orders"].count()
+
+    rows = {t: [r.asDict() for r in df.collect()] for t, df in current.items()}
+    number = {t: {int(r[k]): r for r in rows[t] if str(r[k]).lstrip("-").isdigit()} for t, k in
+              (("Employees", "EmployeeID"), ("Customers", "CustomerID"), ("Products", "ProductID"))}
+    want = set()
+
+    def need(table, key):
+        if key is None or not str(key).isdigit() or (table, int(key)) not in brought or (table, int(key)) in want:
+            return
+        want.add((table, int(key)))
+        row = number.get(table, {}).get(int(key), {})
+        for other, column in (("Employees", "ReportsTo"), ("Suppliers", "SupplierID"), ("Categories", "CategoryID")):
+            need(other, row.get(column))
+
+    for r in rows["Orders"]:
+        if r["OrderID"] < 0:
+            need("Customers", r["CustomerID"])
+            need("Employees", r["EmployeeID"])
+    for r in rows["Order Details"]:
+        if r["OrderID"] < 0:
+            need("Products", r["ProductID"])
+    stay = undo.undo_migration(spark, root, current).collect()
+    assert len({r.target_table for r in stay}) == 5
+    assert sorted((r.target_table, int(r.row_key)) for r in stay) == sorted(want)
+    assert sorted(undo.undo_migration(spark, root).collect()) == sorted(stay)
+    assert len(publish.published_runs(spark, root)) == 2
+    after = publish.read_published(spark, root)
+    assert publish.reference_violations(after).isEmpty()
+    assert publish.existing_rows_changes(spark, folder, after).isEmpty()
+    assert after["Order Details"].exceptAll(current["Order Details"].where("OrderID < 0")).isEmpty()
+    assert after["Orders"].where("OrderID < 0").count() == len(orders)
+    with pytest.raises(ValueError):
+        publish.migrate_all(spark, folder, root)
