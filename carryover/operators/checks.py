@@ -61,15 +61,15 @@ def check_not_null(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 
 def check_widths(df: DataFrame, table: str, key: Column, widths: dict[str, int]) -> DataFrame:
-    """Values longer than their width in UTF-16 units, one row per value."""
-    frames = []
+    """Values longer than their width in UTF-16 units, one row per value; all columns are tested in one pass."""
+    found = []
     for column, width in widths.items():
         units = utf16_units(F.col(column))
-        frames.append(df.where(units > width).select(
+        found.append(F.when(units > width, F.struct(
             F.lit(table).alias("target_table"), F.lit(column).alias("column_name"),
             key.cast("string").alias("row_key"), units.alias("utf16_units"),
-            F.lit(width).cast("int").alias("width")))
-    return union_all(frames)
+            F.lit(width).cast("int").alias("width"))))
+    return df.select(F.explode(F.array_compact(F.array(*found))).alias("value")).select("value.*")
 
 
 def check_unique(df: DataFrame, table: str, key_text: Column) -> DataFrame:

@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.functions.text import contact_name, utf16_units
-from carryover.operators.joins import enrich
 from carryover.plans import discovery, matching, phased, publish, reports
 from carryover.plans.migration import Migration
-from carryover.session import work_path
+from carryover.session import join_path, lasting_dir, work_path
 from carryover.sources.parquet import read_source, read_table
 from carryover.sources.schemas import EXISTING_SCHEMAS
 from carryover.streaming import loads
 
 
 def _migration(spark: SparkSession, folder: str) -> Migration:
-    return Migration.from_folders(spark, folder)
+    """The migration of the folder's tables; jobs over the same files share their key maps, whichever runs first."""
+    keys_dir = join_path(lasting_dir(spark), "carryover-keys", publish.input_fingerprint(spark, folder, folder))
+    return Migration.from_folders(spark, folder, keys_dir=keys_dir)
 
 
 # --------------------------------------------------------------- table migrations

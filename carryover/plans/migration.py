@@ -23,7 +23,7 @@ from carryover.operators.digest import row_digest
 from carryover.operators.joins import enrich, hot_values, lookup_join
 from carryover.operators.keys import assign_keys, key_map, max_key, remap_reference
 from carryover.operators.reshape import conform, fill_defaults, widen_schema
-from carryover.session import materialize
+from carryover.session import join_path, materialize, write_once
 from carryover.sources.parquet import read_existing, read_source
 from carryover.sources.schemas import (
     EXISTING_SCHEMAS, EXISTING_TABLE_OF, GENERATED_KEYS, TARGET_SCHEMAS, widths_of,
@@ -47,12 +47,14 @@ class Migration:
     key map share one written copy of it.  ``earlier`` holds the ``loaded_rows`` of an
     earlier run over an earlier delivery of the source: its rows keep their keys, new
     rows get keys above them, and references to rows that have arrived since are filled.
-    ``is_distinct`` says that no source row is repeated.
+    ``is_distinct`` says that no source row is repeated.  ``keys_dir`` is a folder for the key
+    maps of these very tables: the first job that gives keys leaves them there, later ones use them.
     """
 
     def __init__(self, spark: SparkSession, source: dict[str, DataFrame], existing: dict[str, DataFrame] | None = None,
-                 earlier: DataFrame | None = None, is_distinct: bool = False):
+                 earlier: DataFrame | None = None, is_distinct: bool = False, keys_dir: str | None = None):
         self.spark = spark
+        self.keys_dir = keys_dir
         self.source = source
         self.is_distinct = is_distinct
         self.existing_tables = existing or {}
@@ -61,8 +63,9 @@ class Migration:
 
     @classmethod
     def from_folders(cls, spark: SparkSession, source_dir: str, existing_dir: str | None = None,
-                     earlier: DataFrame | None = None) -> "Migration":
-        return cls(spark, read_source(spark, source_dir), read_existing(spark, existing_dir or source_dir), earlier)
+                     earlier: DataFrame | None = None, keys_dir: str | None = None) -> "Migration":
+        return cls(spark, read_source(spark, source_dir), read_existing(spark, existing_dir or source_dir), earlier,
+                   keys_dir=keys_dir)
 
     def _remember(self, name: str, build):
         if name not in self._memo:
@@ -98,8 +101,16 @@ class Migration:
 
     def numbered(self, rows: DataFrame, target: str) -> DataFrame:
         """Rows with their target key; ``_src_id`` holds the source key."""
-        return assign_keys(rows, "_src_id", self.highest_existing(target), GENERATED_KEYS[target], target.lower(),
-                           known=self.earlier_keys(target))
+        key, label = GENERATED_KEYS[target], target.lower()
+
+        def number() -> DataFrame:
+            return assign_keys(rows, "_src_id", self.highest_existing(target), key, label, known=self.earlier_keys(target))
+
+        if self.keys_dir is None:
+            return number()
+        kept = write_once(lambda: key_map(number(), "_src_id", key), self.spark, join_path(self.keys_dir, label))
+        kept = kept.select(F.col("old_key").alias("_old_key"), F.col("new_key").alias(key))
+        return materialize(rows.join(kept, F.col("_src_id") == F.col("_old_key")).drop("_old_key"), f"{label}-keyed")
 
     # --------------------------------------------------------------- employees
     def employees_numbered(self) -> DataFrame:

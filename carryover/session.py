@@ -62,6 +62,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; name a folder that every executor can reach")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The shared folder for what later applications reuse; Spark gives each application its own folder inside it."""
+    return spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+
+
 def work_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
@@ -134,6 +139,6 @@ def join_path(*parts: str) -> str:
 
 
 __all__ = [
-    "RECOMMENDED_CONF", "build_session", "checkpoint_dir", "work_path", "materialize",
+    "RECOMMENDED_CONF", "build_session", "checkpoint_dir", "lasting_dir", "work_path", "materialize",
     "path_exists", "create_once", "list_files", "write_once", "list_dirs", "join_path",
 ]

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from carryover.operators.checks import CheckFailedError
 from carryover.operators.digest import row_differences
 from carryover.operators.graph import ancestors
-from carryover.plans import concurrent, jobs, publish, quality, undo
+from carryover.plans import concurrent, jobs, migration, publish, quality, undo
 from carryover.plans.discovery import discover_references
 from carryover.plans.migration import Migration
 from carryover.session import create_once
 from carryover.sources.parquet import read_source
-from carryover.sources.schemas import SOURCE_REFERENCES
+from carryover.sources.schemas import SOURCE_REFERENCES, TARGET_REFERENCES, TARGET_SCHEMAS
 from conftest import TABLES, data_dir, read_frame
 
 
@@ -380,3 +380,39 @@ def test_undo_keeps_what_later_orders_need(spark, monkeypatch):
     assert after["Orders"].where("OrderID < 0").count() == len(orders)
     with pytest.raises(ValueError):
         publish.migrate_all(spark, folder, root)
+
+
+def test_later_jobs_use_the_keys_of_a_single_table_job(spark, monkeypatch):
+    folder = copy_tables(data_dir("sf0.001"), {})
+    staff = jobs.migrate_employees(spark, folder).collect()
+
+    def number_again(*_, **__):
+        raise AssertionError("the keys were there already")
+
+    monkeypatch.setattr(migration, "assign_keys", number_again)
+    keys = {r.old_key: r.new_key for r in jobs.employee_key_map(spark, folder).collect()}
+    assert len(keys) == len(set(keys.values())) and set(keys.values()) <= {r.EmployeeID for r in staff}
+    assert sorted(map(str, jobs.migrate_employees(spark, folder).collect())) == sorted(map(str, staff))
+    changed = copy_tables(folder, {"music_employee": lambda f: f.iloc[1:]})
+    with pytest.raises(AssertionError):
+        jobs.employee_key_map(spark, changed)
+
+
+def test_references_to_missing_rows_are_listed(spark):
+    # Made-up tables in which one reference of each kind names no row.
+    empty = {t: spark.createDataFrame([], schema) for t, schema in TARGET_SCHEMAS.items()}
+    one = {
+        "Employees": {"EmployeeID": 1, "ReportsTo": 9}, "Customers": {"CustomerID": "A"}, "Suppliers": {"SupplierID": 4},
+        "Orders": {"OrderID": 2, "CustomerID": "B", "EmployeeID": 8}, "Products": {"ProductID": 3, "SupplierID": 5, "CategoryID": 6},
+        "Order Details": {"OrderID": 7, "ProductID": 33}}
+    tables = empty | {t: spark.createDataFrame([row], TARGET_SCHEMAS[t]) for t, row in one.items()}
+    found = [tuple(r) for r in publish.reference_violations(tables).collect()]
+    assert sorted((r[0], r[2]) for r in found) == sorted((child, column) for child, column, _, _ in TARGET_REFERENCES)
+    sound = tables | {"Employees": spark.createDataFrame([{"EmployeeID": 1, "ReportsTo": 1}], TARGET_SCHEMAS["Employees"])}
+    assert {r[0] for r in publish.reference_violations(sound).collect()} == {"Orders", "Products", "Order Details"}
+
+
+def test_no_published_width_shrinks():
+    assert migration.target_schema("Orders", {"ShipCity": 15})["ShipCity"].metadata
+    with pytest.raises(ValueError):
+        migration.target_schema("Orders", {"ShipCity": 41})
