@@ -6,6 +6,11 @@ pattern, as is the whole of a shorter item.  The automaton reads each document
 once, whatever the number of patterns, and its hits are mapped back to words and
 to character offsets of the original text.
 
+Each distinct word of the items is written as two letters and all other words as one further
+pair, so a pattern has at most twenty letters.  First and second letters differ, so that
+patterns are only found at word starts.  One letter a word would need less memory, but the
+automaton searches the children of a state one by one.
+
 Items are few beside a corpus, but nothing promises it.  Their size is measured
 first; above ``MAX_SHARD_BYTES`` they are split into shards and the documents
 pass through one automaton after the other, so that memory stays bounded.
@@ -14,6 +19,7 @@ pass through one automaton after the other, so that memory stays bounded.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 import ahocorasick
 import pyarrow as pa
@@ -23,52 +29,68 @@ from pyspark.sql import functions as F
 from carryover.llm.columns import folded_words, utf8
 
 WINDOW = 10
-MAX_SHARD_BYTES = 256 << 10
+MAX_SHARD_BYTES = 1 << 20
 
 FOUND_TYPE = "struct<n_words:bigint, runs:array<struct<first:int,last:int>>, items:array<string>>"
 
 _ORIGINAL_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-_automata: dict[str, ahocorasick.Automaton | None] = {}
+_FIRST_LETTERS = 256
+_OTHER_WORD = "\0\0"
+
+
+@dataclass
+class Passages:
+    """An automaton over the windows of items, and the two letters that stand for each of their words."""
+
+    automaton: ahocorasick.Automaton
+    letters: dict[bytes, str]
+
+
+_built: dict[str, Passages | None] = {}
 
 
-def _spaced(parts: list[bytes]) -> str:
-    # One character per byte keeps the automaton's alphabet small.
-    return (b" " + b" ".join(parts) + b" ").decode("latin-1")
+def _letter_pair(number: int) -> str:
+    return chr(1 + number % _FIRST_LETTERS) + chr(1 + _FIRST_LETTERS + number // _FIRST_LETTERS)
 
 
-def build_automaton(items: list[tuple[str | None, bytes]]) -> ahocorasick.Automaton | None:
+def build_automaton(items: list[tuple[str | None, bytes]]) -> Passages | None:
     """The automaton over all windows of (item_id, text) pairs, or None if there is no window."""
     automaton = ahocorasick.Automaton()
+    letters: dict[bytes, str] = {}
     for item_id, text in items:
-        parts = folded_words(text)
-        size = min(WINDOW, len(parts))
-        for start in range(len(parts) - size + 1 if size else 0):
-            pattern = _spaced(parts[start:start + size])
-            if pattern not in automaton:
-                automaton.add_word(pattern, (size, set()))
-            if item_id is not None:
-                automaton.get(pattern)[1].add(item_id)
+        words = folded_words(text)
+        line = "".join([letters.get(word) or letters.setdefault(word, _letter_pair(len(letters))) for word in words])
+        size = min(WINDOW, len(words))
+        own = (size, frozenset(() if item_id is None else (item_id,)))  # shared by all windows that only this item has
+        for start in range(len(words) - size + 1 if size else 0):
+            pattern = line[2 * start:2 * (start + size)]
+            known = automaton.get(pattern, None)
+            if known is None:
+                automaton.add_word(pattern, own)
+            elif not own[1] <= known[1]:
+                if isinstance(known[1], frozenset):
+                    known = (size, set(known[1]))
+                    automaton.add_word(pattern, known)
+                known[1].add(item_id)
     if not len(automaton):
         return None
     automaton.make_automaton()
-    return automaton
+    return Passages(automaton, letters)
 
 
-def scan(text: bytes, automaton: ahocorasick.Automaton | None) -> tuple[int, list[tuple[int, int]], set[str]]:
+def scan(text: bytes, passages: Passages | None) -> tuple[int, list[tuple[int, int]], set[str]]:
     """Word count, merged runs of hit words (first and last index) and the items found."""
-    parts = folded_words(text)
+    words = folded_words(text)
     runs: list[tuple[int, int]] = []
     items: set[str] = set()
-    if automaton is None or not parts:
-        return len(parts), runs, items
-    line = _spaced(parts)
-    counted_to = n_spaces = 0
-    for end, (size, ids) in automaton.iter(line):
-        n_spaces += line.count(" ", counted_to, end)
-        counted_to = end
-        runs.append((n_spaces - size, n_spaces - 1))
+    if passages is None or not words:
+        return len(words), runs, items
+    letters = passages.letters
+    for end, (size, ids) in passages.automaton.iter("".join([letters.get(word, _OTHER_WORD) for word in words])):
+        last = end // 2
+        runs.append((last - size + 1, last))
         items |= ids
-    return len(parts), merge(runs), items
+    return len(words), merge(runs), items
 
 
 def merge(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -108,11 +130,11 @@ def find_overlap(documents: DataFrame, benchmark: DataFrame, text: Column) -> Co
 
 
 def _scan_with(shared, key: str):
-    def automaton():
-        if key not in _automata:
-            _automata.clear()
-            _automata[key] = build_automaton(shared.value)
-        return _automata[key]
+    def passages():
+        if key not in _built:
+            _built.clear()
+            _built[key] = build_automaton(shared.value)
+        return _built[key]
 
     def arrays(rows) -> pa.Array:
         return pa.array([{"n_words": n, "runs": [{"first": a, "last": b} for a, b in runs], "items": sorted(items)}
@@ -122,12 +144,12 @@ def _scan_with(shared, key: str):
                                    "items": pa.list_(pa.string())}))
 
     def first_shard(text: pa.Array) -> pa.Array:
-        return arrays(scan(t, automaton()) for t in utf8(text))
+        return arrays(scan(t, passages()) for t in utf8(text))
 
     def next_shard(text: pa.Array, earlier: pa.Array) -> pa.Array:
         rows = []
         for t, before in zip(utf8(text), earlier.to_pylist()):
-            n, runs, items = scan(t, automaton())
+            n, runs, items = scan(t, passages())
             rows.append((n, merge(runs + [(r["first"], r["last"]) for r in before["runs"]]),
                          items | set(before["items"])))
         return arrays(rows)

@@ -86,6 +86,22 @@ def test_benchmark_hits_match_plain_search(spark, tmp_path, monkeypatch, shard_b
         assert row.contaminated == (n_hit > 0)
 
 
+def test_windows_of_a_large_benchmark():
+    # Made-up items with 80,000 different words in all, and one passage that three of them share.
+    rng = random.Random(5)
+    shared = " ".join(f"common{i}" for i in range(12))
+    items = [(str(k), " ".join(f"w{k * 400 + i}" for i in range(400))) for k in range(200)]
+    items[3:6] = [(item_id, f"{text} {shared}") for item_id, text in items[3:6]]
+    passages = benchmark_overlap.build_automaton([(item_id, text.encode()) for item_id, text in items])
+    for item_id, text in rng.sample(items[6:], 20):
+        words = text.split()
+        start = rng.randrange(380)
+        for n in (9, 10, 17):
+            found = benchmark_overlap.scan(" ".join(["new", *words[start:start + n], "new"]).encode(), passages)
+            assert found == (n + 2, [(1, n)] if n > 9 else [], {item_id} if n > 9 else set())
+    assert benchmark_overlap.scan(shared.encode(), passages) == (12, [(0, 11)], {"3", "4", "5"})
+
+
 def test_hit_offsets_point_into_the_original():
     assert benchmark_overlap.hit_offsets("É, Two--three.", [(1, 2)]) == [(3, 13)]
 
