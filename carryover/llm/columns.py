@@ -1,4 +1,4 @@
-"""Small helpers that the corpus operators share: text columns inside Arrow functions, and rows that may matter."""
+"""Small helpers that the corpus operators share: text columns inside Arrow functions, and draws by id."""
 
 from __future__ import annotations
 
@@ -6,8 +6,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLOTS = 1 << 20
-
 
 def utf8(column: pa.Array) -> list[bytes]:
     """The values of a string column as UTF-8 bytes; null counts as empty."""
@@ -33,19 +31,6 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def maybe_in(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
-    """The rows whose key may be in ``wanted`` ("left_semi"), or surely is not ("left_anti").
-
-    Only hash slots of the wanted keys are broadcast, at most ``SLOTS`` of them, so that
-    rows which cannot matter need not be shuffled.
-    """
-    def slot(column: str):
-        return F.pmod(F.xxhash64(column), F.lit(SLOTS))
-
-    slots = wanted.select(slot(key).alias("_slot")).distinct()
-    return rows.join(F.broadcast(slots), slot(key) == F.col("_slot"), how)
-
-
 def drawn(key: Column, share: float) -> Column:
     """True for about ``share`` of the keys, the same on every run; any share above 0 draws some of enough keys."""
     return F.xxhash64(key) <= F.lit(int(min(share, 1.0) * 2 ** 64) - 2 ** 63 - 1)

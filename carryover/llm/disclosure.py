@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.llm.columns import maybe_in
+from carryover.operators.joins import maybe_in
 from carryover.llm.spans import replaced, with_matches
 from carryover.session import materialize
 

@@ -28,7 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carryover.llm.columns import maybe_in, struct, utf8
+from carryover.llm.columns import struct, utf8
+from carryover.operators.joins import maybe_in
 from carryover.session import materialize
 
 SHINGLE = 5

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carryover.functions.text import contact_name, name_key, utf16_units
+from carryover.operators.checks import distinct_rows, key_conflicts
 from carryover.operators.graph import cycle_members, forest_walk, normalize_edges
 from carryover.operators.keys import KeyConflictError, assign_keys
 from carryover.operators.scan import exclusive_running
@@ -139,3 +140,16 @@ def test_ranks_are_exact_over_many_ranges(spark):
     rows = spark.range(0, 6000, 4).select((F.col("id") * 7919 % 1_000_003).alias("k"))
     numbered = assign_keys(rows, "k", 10, rows_per_range=1).orderBy("k").collect()
     assert [r["new_key"] for r in numbered] == list(range(11, 1511))
+
+
+def test_only_repeated_rows_are_shuffled(spark, tmp_path):
+    def written(rows, name):
+        spark.createDataFrame(rows, "k bigint, v string").write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    once = written([(i, "a") for i in range(20)] + [(None, "a")], "once")
+    assert "Exchange" not in distinct_rows(once)._jdf.queryExecution().toString()
+    twice = written([(1, "a"), (1, "a"), (1, "b"), (2, None), (2, None), (3, "c"), (None, "d"), (None, "d")], "twice")
+    assert sorted(map(str, distinct_rows(twice).collect())) == sorted(map(str, twice.distinct().collect()))
+    assert sorted(str(r.k) for r in distinct_rows(twice, "k").collect()) == ["1", "2", "3", "None"]
+    assert sorted((str(r[0]), r[1]) for r in key_conflicts(twice, "k").collect()) == [("1", 2), ("None", 1)]
