@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carryover.operators.checks import union_all
+from carryover.operators.checks import distinct_rows, union_all
 from carryover.session import materialize
 
 LEAST_PERCENT = 95
@@ -22,10 +22,14 @@ def discover_references(tables: dict[str, DataFrame], least_percent: int = LEAST
     for name, table in tables.items():
         columns = [f.name for f in table.schema.fields if isinstance(f.dataType, T.LongType)]
         key = table.columns[0]
-        values = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
-        counted.append(table.select(*dict.fromkeys([key, *columns])).dropDuplicates([key]).select(values)
-                       .where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count("*").alias("rows"))
-                       .select(F.lit(name).alias("table"), "column", (F.col("column") == key).alias("is_key"), "value", "rows"))
+        rows = distinct_rows(table.select(*dict.fromkeys([key, *columns])), key)
+        found = rows.select(F.lit(key).alias("column"), F.col(key).alias("value"), F.lit(1).cast("bigint").alias("rows"))
+        if others := [c for c in columns if c != key]:  # a key's values are different already
+            each = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in others]))
+            found = found.unionByName(rows.select(each).where(F.col("value").isNotNull()).groupBy("column", "value").agg(
+                F.count("*").alias("rows")))
+        counted.append(found.where(F.col("value").isNotNull()).select(
+            F.lit(name).alias("table"), "column", (F.col("column") == key).alias("is_key"), "value", "rows"))
     values = materialize(union_all(counted), "column-values")
     filled = values.groupBy("table", "column").agg(F.sum("rows").alias("filled_rows"), F.count("*").alias("parent_keys"),
                                                    F.first("is_key").alias("is_key"))
