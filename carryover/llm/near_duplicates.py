@@ -16,8 +16,11 @@ similar sets tend to be equal.
 5. A large bucket may still hold several components: members that resemble each other a
    little more than the hub.  Such members meet again over each of their shingles, all of
    them where few share it, and otherwise each with the smallest set that has it.
+6. Members that are still in different components after that are paired over the rarest
+   quarter of their shingles, in groups of any size.  Linked sets always share one of these.
 
-No step emits all pairs of a large group, and no group is gathered in one task.
+No group is gathered in one task.  Only the last step may emit all pairs of a large group,
+and only those between different components.
 """
 
 from __future__ import annotations
@@ -255,6 +258,31 @@ def pairs_between_components(unsettled: DataFrame, sets: DataFrame) -> DataFrame
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
+def remaining_pairs(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs (a, b) of ``unsettled`` nodes (node, root) of different components that may be linked.
+
+    At most a quarter of a set is missing in a set linked with it.  So if all shingles are put in one order, the
+    first quarter of each set and one shingle more have a shingle in common.  Those that only one component has come
+    first, because no pair shares them, then the rarest.
+    """
+    held = sets.join(unsettled, "node").select("node", "root", (F.length("hashes") / 8).cast("int").alias("size"), F.explode(
+        F.arrow_udf(_hash_column, "array<bigint>")("hashes")).alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("root").alias("least"),
+                                         F.max("root").alias("greatest"))
+    shared = shared.where(F.col("least") != F.col("greatest")).select("shingle", "holders")
+    ordered = held.join(shared, "shingle").groupBy("node", "root", "size").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
+    missing = F.floor(F.col("size") * (1 - SIMILARITY)) - (F.col("size") - F.size("shared"))
+    first = ordered.withColumn("missing", missing.cast("int")).where("missing >= 0").select(
+        "node", "root", "size", F.slice("shared", F.lit(1), F.col("missing") + 1)["shingle"].alias("first"))
+    first = materialize(first, "near-duplicate-first-shingles")
+    x, y = (first.select(F.explode("first").alias("shingle"), F.struct("*").alias(side)) for side in ("x", "y"))
+    is_first = F.array_intersect("x.first", "y.first")[0] == F.col("shingle")  # each pair comes up once
+    close = F.least("x.size", "y.size") >= SIMILARITY * F.greatest("x.size", "y.size")
+    return x.join(y, "shingle").where((F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & close & is_first
+                                      ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+
 def _hash_column(hashes: pa.Array) -> pa.Array:
     values = [np.frombuffer(h, np.int64) for h in hashes.to_pylist()]
     offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])])
@@ -268,11 +296,14 @@ def node_components(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     crowded = members.where(F.col("members") > SMALL_BUCKET).select("node")
     sets = full_sets(documents, nodes, pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(crowded))
     rooted = components(confirmed(pairs, sets))
-    unsettled = unsettled_members(members, rooted)
-    if unsettled.isEmpty():
-        return rooted
-    more = confirmed(likely_pairs(pairs_between_components(unsettled, sets), nodes), sets)
-    return components(more.unionByName(rooted.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    for find_pairs in (pairs_between_components, remaining_pairs):
+        unsettled = unsettled_members(members, rooted)
+        if unsettled.isEmpty():
+            break
+        more = materialize(confirmed(likely_pairs(find_pairs(unsettled, sets), nodes), sets), "near-duplicate-more")
+        if not more.isEmpty():
+            rooted = components(more.unionByName(rooted.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    return rooted
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -85,6 +85,16 @@ def test_groups_within_a_large_family(spark, tmp_path, size):
     compare(spark, written(spark, tmp_path, documents=documents(spark, texts)), dict(enumerate(texts)))
 
 
+def test_pairs_without_a_rare_shingle_in_common(spark, tmp_path):
+    # Made-up words: a document agrees by 0.76 with one other, and 24 documents hold each shingle that the two share.
+    def passage(name, n):
+        return [f"{name}x{i}" for i in range(n)]
+
+    texts = [" ".join(passage("all", 490) + passage(f"r{i // 2 % 12}", 10) + passage("between", 8) + passage(f"c{i // 24}", 10)
+                      + passage(f"d{i}", 80)) for i in range(288)]
+    compare(spark, written(spark, tmp_path, documents=documents(spark, texts)), dict(enumerate(texts)))
+
+
 def test_repeated_ids_nulls_and_empty_table(spark):
     rows = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "x y z"), (None, None), (2, "A b C")],
                                  "doc_id bigint, text string")
