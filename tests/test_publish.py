@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from carryover.operators.checks import CheckFailedError
 from carryover.operators.digest import row_differences
 from carryover.operators.graph import ancestors
-from carryover.plans import concurrent, jobs, migration, publish, quality, undo
+from carryover.plans import concurrent, jobs, migration, publish, quality, reports, undo
 from carryover.plans.discovery import discover_references
 from carryover.plans.migration import Migration
 from carryover.session import create_once
 from carryover.sources.parquet import read_source
 from carryover.sources.schemas import SOURCE_REFERENCES, TARGET_REFERENCES, TARGET_SCHEMAS
-from conftest import TABLES, data_dir, read_frame
+from conftest import TABLES, data_dir, read_frame, rows_of_spark
 
 
 def copy_tables(src: str, changes: dict) -> str:
@@ -416,3 +416,12 @@ def test_no_published_width_shrinks():
     assert migration.target_schema("Orders", {"ShipCity": 15})["ShipCity"].metadata
     with pytest.raises(ValueError):
         migration.target_schema("Orders", {"ShipCity": 41})
+
+
+def test_reports_read_the_lines_that_were_written(spark):
+    m = Migration.from_folders(spark, data_dir("odd"))
+    before = rows_of_spark(reports.dropped_lines(m))
+    m.new_order_details(check=False)
+    again = reports.dropped_lines(m)
+    assert before and rows_of_spark(again) == before
+    assert not [f for f in again.inputFiles() if "music_invoice_line" in f]
