@@ -42,6 +42,13 @@ def test_assign_keys_rejects_repeated_and_null_keys(spark):
         assign_keys(nulls, "k", 0, "n", "nulls")
 
 
+def test_assign_keys_keeps_known_keys_of_the_given_rows_only(spark):
+    rows = spark.createDataFrame([(k,) for k in (2, 4, 6)], "k bigint")
+    known = spark.createDataFrame([(4, 11), (5, 12)], "old_key bigint, new_key bigint")
+    numbered = assign_keys(rows, "k", 12, "n", "known-keys", known=known)
+    assert sorted(map(tuple, numbered.collect())) == [(2, 13), (4, 11), (6, 14)]
+
+
 def test_assign_keys_on_empty_input(spark):
     empty = spark.createDataFrame([], "k bigint")
     assert assign_keys(empty, "k", 5, "n", "empty").count() == 0

@@ -382,6 +382,19 @@ def test_undo_keeps_what_later_orders_need(spark, monkeypatch):
         publish.migrate_all(spark, folder, root)
 
 
+def test_line_digests_leave_out_the_keys_and_key_changes_are_noticed(spark):
+    folder = data_dir("sf0.001")
+    lines = Migration.from_folders(spark, folder).loaded_rows().where("target_table = 'Order Details'")
+    values = Migration.from_folders(spark, folder).resolved_lines().select("UnitPrice", "Quantity").distinct().count()
+    assert lines.select("digest").distinct().count() == values < lines.count()
+
+    moved = lines.orderBy("source_key").first().source_key
+    earlier = Migration.from_folders(spark, folder).loaded_rows().withColumn("reference_key", F.when(
+        (F.col("target_table") == "Order Details") & (F.col("source_key") == moved), -1).otherwise(F.col("reference_key")))
+    changed = Migration.from_folders(spark, folder, earlier=earlier).loaded_rows().where("status != 'same'").collect()
+    assert [(r.target_table, r.source_key, r.status) for r in changed] == [("Order Details", moved, "changed")]
+
+
 def test_later_jobs_use_the_keys_of_a_single_table_job(spark, monkeypatch):
     folder = copy_tables(data_dir("sf0.001"), {})
     staff = jobs.migrate_employees(spark, folder).collect()
