@@ -109,7 +109,7 @@ class _Words(dict):
             self.before = dict(self)
             self.clear()
             self.seen = bytearray(SEEN_SLOTS)
-        if len(self.parts) > most:
+        if len(self.parts) > most // 4:  # they also hold the parts of words that came up once
             self.parts.clear()
 
 

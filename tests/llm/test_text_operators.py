@@ -271,3 +271,13 @@ def test_a_sample_of_very_many_rows_is_not_empty(spark):
         assert abs(keys.where(drawn(F.col("id"), share)).count() - share * (1 << 20)) <= 6 * (share * (1 << 20)) ** 0.5 * (share < 1)
     # Of a hundred billion texts, too: the limit lies above the smallest hash by the wanted share.
     assert str(int(8_000 / 10 ** 11 * 2 ** 64) - 2 ** 63 - 1) in str(drawn(F.col("id"), 8_000 / 10 ** 11))
+
+
+def test_word_parts_are_forgotten_before_whole_words():
+    encoder = sequence_packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER))
+    text = "alpha beta gamma delta"
+    ids = encoder.encode(f"{text} {text}").tolist()
+    assert len(encoder.words.parts) > 3
+    encoder.words.trim(12)
+    assert not encoder.words.parts and encoder.words
+    assert encoder.encode(f"{text} {text}").tolist() == ids
