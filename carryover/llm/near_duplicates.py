@@ -16,11 +16,11 @@ similar sets tend to be equal.
 5. A large bucket may still hold several components: members that resemble each other a
    little more than the hub.  Such members meet again over each of their shingles, all of
    them where few share it, and otherwise each with the smallest set that has it.
-6. Members that are still in different components after that are paired over the rarest
-   quarter of their shingles, in groups of any size.  Linked sets always share one of these.
+6. Members of a large bucket that are still in different components after that are all
+   compared on their full sets, in blocks of bounded size.
 
-No group is gathered in one task.  Only the last step may emit all pairs of a large group,
-and only those between different components.
+No group is gathered in one task, and no step emits all pairs of a large group.  The last
+one still compares them, as one matrix product for two blocks.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ BASE = 1.01
 RATE = 20.0
 LARGEST = 65_535
 SMALL_BUCKET = 8
+BLOCK_SETS = 500
+BLOCK_SHINGLES = 500_000
 # The estimate's standard error is at most 0.045, so this keeps nearly every true link.
 MARGIN = 0.15
 
@@ -258,29 +260,75 @@ def pairs_between_components(unsettled: DataFrame, sets: DataFrame) -> DataFrame
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
-def remaining_pairs(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs (a, b) of ``unsettled`` nodes (node, root) of different components that may be linked.
+def links_within_buckets(members: DataFrame, unsettled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between ``unsettled`` nodes (node, root) of different components that share a large bucket.
 
-    At most a quarter of a set is missing in a set linked with it.  So if all shingles are put in one order, the
-    first quarter of each set and one shingle more have a shingle in common.  Those that only one component has come
-    first, because no pair shares them, then the rarest.
+    A node needs three quarters of its shingles in other components, or it has no link there.  All others of a bucket
+    are compared on their full sets.  They are dealt into blocks, and each task compares two blocks, so neither
+    its memory nor the rows that leave it depend on the size of the bucket.
     """
-    held = sets.join(unsettled, "node").select("node", "root", (F.length("hashes") / 8).cast("int").alias("size"), F.explode(
+    held = sets.join(unsettled, "node").select("node", "root", (F.length("hashes") / 8).alias("size"), F.explode(
         F.arrow_udf(_hash_column, "array<bigint>")("hashes")).alias("shingle"))
-    shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("root").alias("least"),
-                                         F.max("root").alias("greatest"))
-    shared = shared.where(F.col("least") != F.col("greatest")).select("shingle", "holders")
-    ordered = held.join(shared, "shingle").groupBy("node", "root", "size").agg(
-        F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
-    missing = F.floor(F.col("size") * (1 - SIMILARITY)) - (F.col("size") - F.size("shared"))
-    first = ordered.withColumn("missing", missing.cast("int")).where("missing >= 0").select(
-        "node", "root", "size", F.slice("shared", F.lit(1), F.col("missing") + 1)["shingle"].alias("first"))
-    first = materialize(first, "near-duplicate-first-shingles")
-    x, y = (first.select(F.explode("first").alias("shingle"), F.struct("*").alias(side)) for side in ("x", "y"))
-    is_first = F.array_intersect("x.first", "y.first")[0] == F.col("shingle")  # each pair comes up once
-    close = F.least("x.size", "y.size") >= SIMILARITY * F.greatest("x.size", "y.size")
-    return x.join(y, "shingle").where((F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & close & is_first
-                                      ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    shared = held.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("greatest"))
+    shared = shared.where(F.col("least") != F.col("greatest")).select("shingle")
+    possible = held.join(shared, "shingle").groupBy("node", "root", "size").agg(F.count("*").alias("shared"))
+    possible = materialize(possible.where(F.col("shared") >= SIMILARITY * F.col("size")), "near-duplicate-possible")
+
+    large = members.where(F.col("members") > SMALL_BUCKET).select("key", "node").join(possible, "node")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    buckets = large.groupBy("key").agg(blocks.alias("blocks"), F.min("root").alias("least"), F.max("root").alias("greatest"))
+    buckets = buckets.where(F.col("least") != F.col("greatest")).select("key", "blocks")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    other = F.explode(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("block")) | (F.col("blocks") == 1)))
+    dealt = large.join(buckets, "key").withColumn("block", block).select("key", "node", "root", "block", other.alias("other"))
+    dealt = dealt.select("key", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "node", "root")
+    return dealt.join(sets, "node").groupBy("key", "x", "y").applyInArrow(_links_of_block, "a binary, b binary").distinct()
+
+
+def _links_of_block(rows: pa.Table) -> pa.Table:
+    """Links that connect all sets of a block which are linked directly or through others of it."""
+    nodes = rows["node"].to_pylist()
+    roots = np.unique(np.array([r.hex() for r in rows["root"].to_pylist()]), return_inverse=True)[1]
+    links = []
+    if roots.any():  # there are several components
+        sets = [np.frombuffer(h, np.uint64) for h in rows["hashes"].to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        both = common_counts(sets)
+        linked = 100 * both >= int(100 * SIMILARITY) * (sizes[:, None] + sizes[None, :] - both)
+        linked &= roots[:, None] != roots[None, :]
+        is_new = np.ones(len(sets), bool)
+        for start in np.flatnonzero(linked.any(axis=1)):
+            reached = [start] if is_new[start] else []
+            is_new[start] = False
+            while reached:
+                at = reached.pop()
+                found = np.flatnonzero(linked[at] & is_new)
+                is_new[found] = False
+                links += [(nodes[at], nodes[to]) for to in found]
+                reached.extend(found)
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets have in common, as a matrix."""
+    values, columns, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    both = np.zeros((len(sets), len(sets)), np.int64)
+    both[np.diag_indices(len(sets))] = [len(s) for s in sets]
+    is_shared = holders > 1
+    places = (np.cumsum(is_shared) - 1)[columns]
+    owners, places = owners[is_shared[columns]], places[is_shared[columns]]
+    order = np.argsort(places, kind="stable")
+    owners, places = owners[order], places[order]
+    for first in range(0, int(is_shared.sum()), 4096):
+        part = slice(*np.searchsorted(places, [first, first + 4096]))
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[owners[part], places[part] - first] = 1
+        counts = (holds @ holds.T).astype(np.int64)
+        counts[np.diag_indices(len(sets))] = 0
+        both += counts
+    return both
 
 
 def _hash_column(hashes: pa.Array) -> pa.Array:
@@ -296,11 +344,13 @@ def node_components(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     crowded = members.where(F.col("members") > SMALL_BUCKET).select("node")
     sets = full_sets(documents, nodes, pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(crowded))
     rooted = components(confirmed(pairs, sets))
-    for find_pairs in (pairs_between_components, remaining_pairs):
+    for over_shingles in (True, False):
         unsettled = unsettled_members(members, rooted)
         if unsettled.isEmpty():
             break
-        more = materialize(confirmed(likely_pairs(find_pairs(unsettled, sets), nodes), sets), "near-duplicate-more")
+        more = (confirmed(likely_pairs(pairs_between_components(unsettled, sets), nodes), sets) if over_shingles
+                else links_within_buckets(members, unsettled, sets))
+        more = materialize(more, "near-duplicate-more")
         if not more.isEmpty():
             rooted = components(more.unionByName(rooted.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     return rooted

@@ -119,3 +119,18 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(f"{i:03}", f"{i + 1:03}") for i in range(60)] + [("x", "y")], "a string, b string")
     roots = {r.node: r.root for r in near_duplicates.components(links).collect()}
     assert {n: r for n, r in roots.items() if n != r} == {**{f"{i:03}": "000" for i in range(1, 61)}, "y": "x"}
+
+
+def test_a_family_without_links_gives_no_pairs(spark):
+    # Made-up words: all 600 documents share a bucket and agree by 0.7, but for two that agree by 0.9.
+    rng = np.random.default_rng(3)
+    common, pair = (rng.integers(0, 2 ** 63, n).astype(np.uint64) for n in (140, 24))
+    sets = [np.unique(np.concatenate([common, rng.integers(0, 2 ** 63, 30).astype(np.uint64)])) for _ in range(598)]
+    sets += [np.unique(np.concatenate([common, pair, rng.integers(0, 2 ** 63, 6).astype(np.uint64)])) for _ in range(2)]
+    both = near_duplicates.common_counts(sets)
+    assert both[0, 0] == 170 and both[0, 1] == 140 and both[598, 599] == 164
+    nodes = [f"{i:03}".encode() for i in range(600)]
+    table = spark.createDataFrame([(n, n, s.tobytes()) for n, s in zip(nodes, sets)], "node binary, root binary, hashes binary")
+    members = table.selectExpr("node", "1L AS key", "600L AS members")
+    links = near_duplicates.links_within_buckets(members, table.select("node", "root"), table.select("node", "hashes"))
+    assert [{bytes(r.a), bytes(r.b)} for r in links.collect()] == [{b"598", b"599"}]
