@@ -438,3 +438,9 @@ def test_reports_read_the_lines_that_were_written(spark):
     again = reports.dropped_lines(m)
     assert before and rows_of_spark(again) == before
     assert not [f for f in again.inputFiles() if "music_invoice_line" in f]
+
+
+def test_reports_that_read_lines_once_do_not_write_them(spark):
+    m = Migration.from_folders(spark, data_dir("sf0.001"))
+    for report in (reports.category_revenue,):
+        assert report(m).count() and m.written_lines() is None
