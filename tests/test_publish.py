@@ -442,5 +442,5 @@ def test_reports_read_the_lines_that_were_written(spark):
 
 def test_reports_that_read_lines_once_do_not_write_them(spark):
     m = Migration.from_folders(spark, data_dir("sf0.001"))
-    for report in (reports.category_revenue,):
+    for report in (reports.category_revenue, reports.customer_order_history):
         assert report(m).count() and m.written_lines() is None
