@@ -444,3 +444,10 @@ def test_reports_that_read_lines_once_do_not_write_them(spark):
     m = Migration.from_folders(spark, data_dir("sf0.001"))
     for report in (reports.category_revenue, reports.customer_order_history):
         assert report(m).count() and m.written_lines() is None
+
+
+def test_order_details_are_written_without_line_ids(spark):
+    m = Migration.from_folders(spark, data_dir("sf0.001"))
+    details = m.checked_table("Order Details")
+    assert m.written_lines() is None and details.columns == TARGET_SCHEMAS["Order Details"].names
+    assert details.inputFiles() and "order-details" in details.inputFiles()[0]
